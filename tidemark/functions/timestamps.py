@@ -80,3 +80,8 @@ def whole_minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole minutes, truncated toward zero."""
     diff = F.unix_micros(end) - F.unix_micros(start)
     return (F.signum(diff) * F.floor(F.abs(diff) / F.lit(60_000_000))).cast("bigint")
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` (wall clock) read as a UTC instant, whatever the session zone."""
+    return F.concat(ts.cast("timestamp_ntz").cast("string"), F.lit("+00:00")).try_cast("timestamp")

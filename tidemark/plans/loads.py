@@ -8,16 +8,22 @@ lineage with ``checkpoint()`` before the write.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.layers import to_bronze
+from tidemark.functions.timestamps import utc_date
+from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, run_backfill
-from tidemark.plans.layers import bronze_increment, refresh_layers
+from tidemark.plans.layers import assertion_report, bronze_increment, refresh_layers
 from tidemark.plans.reports import DEFAULT_NOW
-from tidemark.schemas import BRONZE_COLUMNS, BRONZE_EVENT, RAW_EVENT, RAW_EVENT_COLUMNS
+from tidemark.plans.validation import default_target_date, utc_instant, validation_report, validation_scope
+from tidemark.schemas import (
+    BRONZE_COLUMNS, BRONZE_EVENT, CURRENT_STATE, ORDERS_DAILY, RAW_EVENT, RAW_EVENT_COLUMNS,
+)
+from tidemark.sinks.records import publish_alerts
 from tidemark.session import run_dir
 from tidemark.sinks.events import rebuild_days, write_clustered
 from tidemark.sources.tables import read_export_lines, read_raw_events, table_path
@@ -109,7 +115,6 @@ def bronze_incremental_anti_join(spark: SparkSession, tables_dir: str,
 def rebuild_raw_days(spark: SparkSession, tables_dir: str,
                      days: Sequence[str] = ("2026-03-20",)) -> DataFrame:
     """Copy the raw table, rebuild ``days`` with one row per event id; return the table."""
-    import datetime as dt
     base = run_dir(spark, "rebuild-days")
     target = f"{base}/raw_events"
     raw = read_raw_events(spark, table_path(tables_dir, "raw_events")).select(*RAW_EVENT_COLUMNS)
@@ -118,3 +123,76 @@ def rebuild_raw_days(spark: SparkSession, tables_dir: str,
     chosen = [dt.date.fromisoformat(str(d)) for d in days]
     rebuild_days(spark, target, chosen, f"{base}/staging", schema=RAW_EVENT)
     return _read_raw_table(spark, target)
+
+
+def _assertions_table(spark: SparkSession, report: dict, layer: str, path: str) -> None:
+    rows = [(layer, "unique_key", None, int(report["unique_violations"]))] + [
+        (layer, "not_null", col, int(n)) for col, n in report["null_counts"].items()]
+    spark.createDataFrame(rows, "layer string, assertion string, column_name string, violations long") \
+        .write.mode("append").json(path)
+
+
+def bronze_first_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Load every raw event into an empty bronze table, assert, return the table."""
+    base = run_dir(spark, "bronze-load")
+    raw = read_raw_events(spark, table_path(tables_dir, "raw_events")).select(*RAW_EVENT_COLUMNS)
+    write_clustered(to_bronze(raw, as_instant(now)).select(*BRONZE_COLUMNS), f"{base}/bronze",
+                    partition_col="partition_date", cluster_cols=("source_table", "business_key"))
+    bronze = spark.read.schema(BRONZE_EVENT).parquet(f"{base}/bronze").select(*BRONZE_COLUMNS)
+    _assertions_table(spark, assertion_report(bronze, "bronze"), "bronze", f"{base}/assertions")
+    return bronze
+
+
+def silver_orders_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Full refresh of the silver orders table from the raw table; return it."""
+    base = run_dir(spark, "silver-load")
+    raw = read_raw_events(spark, table_path(tables_dir, "raw_events"))
+    silver = entity_current_state(raw, "orders", as_instant(now)) \
+        .withColumn("effective_date", utc_date(F.col("effective_at")))
+    write_clustered(silver, f"{base}/silver", partition_col="effective_date",
+                    cluster_cols=("business_key",), mode="overwrite")
+    table = spark.read.schema(CURRENT_STATE).parquet(f"{base}/silver")
+    _assertions_table(spark, assertion_report(table, "silver"), "silver", f"{base}/assertions")
+    return table
+
+
+def gold_orders_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Full refresh of the gold daily mart from the raw table; return it."""
+    silver = silver_orders_load(spark, tables_dir, now)
+    base = run_dir(spark, "gold-load")
+    gold = daily_rollup(silver, loaded_at=as_instant(now))
+    write_clustered(gold, f"{base}/gold", partition_col="order_date", cluster_cols=("region",),
+                    mode="overwrite")
+    table = spark.read.schema(ORDERS_DAILY).parquet(f"{base}/gold").select(*ORDERS_DAILY.fieldNames())
+    _assertions_table(spark, assertion_report(table, "gold"), "gold", f"{base}/assertions")
+    return table
+
+
+def _validate(spark: SparkSession, tables_dir: str, now, target_date):
+    base = run_dir(spark, "validate-load")
+    raw = read_raw_events(spark, table_path(tables_dir, "raw_events"))
+    now_ts = utc_instant(now)
+    target = dt.date.fromisoformat(str(target_date)) if target_date else default_target_date(now_ts)
+    scoped = validation_scope(raw, target, now_ts).persist()
+    try:
+        report, alerts = validation_report(scoped, now_ts, target)
+        report = report.checkpoint()
+        alerts = alerts.checkpoint()
+        publish_alerts(alerts, f"{base}/alerts")
+    finally:
+        scoped.unpersist()
+    return report, spark.read.schema("kind string, alert_json string").json(f"{base}/alerts")
+
+
+def validate_load(spark: SparkSession, tables_dir: str, now="2026-03-21 06:00:00",
+                  target_date=None) -> DataFrame:
+    """Run post-load validation, publish alerts, return the report."""
+    report, _ = _validate(spark, tables_dir, now, target_date)
+    return report
+
+
+def validation_alerts(spark: SparkSession, tables_dir: str, now="2026-03-21 06:00:00",
+                      target_date=None) -> DataFrame:
+    """Run post-load validation and return the alert records it published."""
+    _, alerts = _validate(spark, tables_dir, now, target_date)
+    return alerts

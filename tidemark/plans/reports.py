@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import utc_date
+from tidemark.functions.timestamps import wall_clock_as_utc
 from tidemark.operators import checks
 from tidemark.operators.assertions import LAYER_ASSERTIONS, not_null_summary, unique_key_violations
 from tidemark.operators.canonical import to_canonical
@@ -231,6 +231,33 @@ def not_null_assertion(spark: SparkSession, tables_dir: str, layer: str) -> Data
     return not_null_summary(_layer(spark, tables_dir, layer), required)
 
 
+def assert_unique_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids held by more than one bronze row."""
+    return unique_key_assertion(spark, tables_dir, "bronze")
+
+
+def assert_unique_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business keys held by more than one current order."""
+    return unique_key_assertion(spark, tables_dir, "silver")
+
+
+def assert_unique_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(order_date, region) pairs held by more than one gold row."""
+    return unique_key_assertion(spark, tables_dir, "gold")
+
+
+def assert_not_null_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return not_null_assertion(spark, tables_dir, "bronze")
+
+
+def assert_not_null_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return not_null_assertion(spark, tables_dir, "silver")
+
+
+def assert_not_null_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return not_null_assertion(spark, tables_dir, "gold")
+
+
 # -- load checks ------------------------------------------------------------------
 
 def row_count_check(spark: SparkSession, tables_dir: str, target_date="2026-03-20",
@@ -340,3 +367,12 @@ def reconcile_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                            report=["amount", "status"]) \
         .select("order_id", "issue", "source_amount", "target_amount", "source_status",
                 "target_status")
+
+
+def event_table_daily_checks(spark: SparkSession, tables_dir: str, table: str = "events",
+                             ts_col: str = "ts", id_col: str = "event_id",
+                             threshold: float = checks.ROW_COUNT_THRESHOLD) -> DataFrame:
+    """Daily volume and duplicate checks over any event table (wall-clock times read as UTC)."""
+    events = spark.read.parquet(table_path(tables_dir, table)).select(
+        wall_clock_as_utc(F.col(ts_col)).alias("event_timestamp"), F.col(id_col).alias("event_id"))
+    return checks.daily_checks_backtest(events, threshold)

@@ -19,14 +19,14 @@ from tidemark.operators.checks import (
 )
 
 
-def _instant(value) -> dt.datetime:
+def utcutc_instant(value) -> dt.datetime:
     out = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
     return out if out.tzinfo else out.replace(tzinfo=dt.timezone.utc)
 
 
 def default_target_date(now) -> dt.date:
     """Yesterday relative to ``now`` (UTC)."""
-    return (_instant(now).astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
+    return (utc_instant(now).astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
 
 
 def validation_scope(events: DataFrame, target_date: dt.date, now: dt.datetime) -> DataFrame:
@@ -47,7 +47,7 @@ def validation_report(events: DataFrame, now, target_date=None,
     baseline, threshold, failed``. ``alerts`` has ``kind, alert_json`` for
     each failed check.
     """
-    now_ts = _instant(now)
+    now_ts = utc_instant(now)
     target = dt.date.fromisoformat(str(target_date)) if target_date else default_target_date(now_ts)
     scoped = validation_scope(events, target, now_ts)
     volume = row_count_check(scoped, target, row_threshold)
