@@ -19,7 +19,7 @@ from tidemark.operators.checks import (
 )
 
 
-def utcutc_instant(value) -> dt.datetime:
+def utc_instant(value) -> dt.datetime:
     out = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
     return out if out.tzinfo else out.replace(tzinfo=dt.timezone.utc)
 
