@@ -61,20 +61,24 @@ def json_kind(value: Column) -> Column:
     One of ``missing`` (SQL null), ``null``, ``string``, ``number``,
     ``boolean``, ``object`` or ``array``.
     """
-    return kind_of_schema(value, F.schema_of_variant(value))
+    return kind_of_json_text(value, F.to_json(value))
 
 
-def kind_of_schema(value: Column, schema: Column) -> Column:
-    """:func:`json_kind` from a variant and its precomputed ``schema_of_variant``."""
+def kind_of_json_text(value: Column, text: Column) -> Column:
+    """:func:`json_kind` from a variant and its ``to_json`` text.
+
+    The first character of a JSON value's text tells its type; this is far
+    cheaper per row than ``schema_of_variant``, which builds a schema string.
+    """
+    first = F.substring(text, 1, 1)
     return (
         F.when(value.isNull(), F.lit("missing"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"), F.lit("number"))
-        .otherwise(F.lit("other"))
+        .when(first == "n", F.lit("null"))
+        .when(first == '"', F.lit("string"))
+        .when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .otherwise(F.lit("number"))
     )
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import BODY, field, is_complete_document, kind_of_schema, wrap_json_document
+from tidemark.functions.json import BODY, field, is_complete_document, kind_of_json_text, wrap_json_document
 from tidemark.functions.text import strip_unicode_space
 from tidemark.functions.timestamps import parse_timestamp_field
 from tidemark.schemas import ENVELOPE_COLUMNS
@@ -90,10 +90,10 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
                    *[field(doc, n, BODY).alias(f"_m_{n}") for n in _MEMBERS],
                    (F.col("_parsed") & F.col(_TEXT).rlike(r"^[ \t\n\r]*\{")).alias("_object"))
     m = {n: F.col(f"_m_{n}") for n in _MEMBERS}
-    s5 = s4.select("*", *[F.schema_of_variant(m[n]).alias(f"_s_{n}") for n in _SCALAR_MEMBERS],
+    s5 = s4.select("*", *[F.to_json(m[n]).alias(f"_s_{n}") for n in _SCALAR_MEMBERS],
                    F.to_json(m["payload"]).alias("_payload_text"),
                    F.to_json(m["payload_before"]).alias("_before_text"))
-    s6 = s5.select("*", *[kind_of_schema(m[n], F.col(f"_s_{n}")).alias(f"_k_{n}")
+    s6 = s5.select("*", *[kind_of_json_text(m[n], F.col(f"_s_{n}")).alias(f"_k_{n}")
                           for n in _SCALAR_MEMBERS])
     k = {n: F.col(f"_k_{n}") for n in _SCALAR_MEMBERS}
     s7 = s6.select(

@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every tidemark job relies on: UTC session time, adaptive execution
-#: (partition coalescing and skew-join splitting) and Arrow for pandas steps.
+#: (partition coalescing and skew-join splitting), Arrow for pandas steps, and
+#: no whole-stage code larger than the JIT compiles (the decode projection is
+#: wide; past 8000 bytes of bytecode a method would run interpreted).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

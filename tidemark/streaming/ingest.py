@@ -9,7 +9,11 @@ Plan of the main query (all built-in stateful operators, checkpointed):
    finds, for each copy, any earlier copy (earlier arrival, or the same
    arrival and smaller body bytes) within ``dedup_horizon``; only copies with
    none go on. Because the join matches rows of the same micro-batch as well
-   as the join state, the earliest copy wins however the input is batched;
+   as the join state, the earliest copy wins however the input is batched.
+   Join state is the ids, arrival times and bodies of one horizon of traffic
+   plus the full rows of one watermark delay; the default horizon (15
+   minutes) covers the broker's redelivery backoff, and a copy arriving later
+   still cannot be written twice (step 5);
 4. last write wins per key and tumbling window of ``arrival_ts``
    (``max_by``, state: one winner per open window and key);
 5. ``foreachBatch``: canonical rows appended to the day-partitioned raw table
@@ -38,7 +42,7 @@ from tidemark.sinks.events import append_new_events
 DEFAULT_KEYS = ("source_table", "business_key")
 
 
-def drop_stream_redeliveries(valid: DataFrame, horizon: str = "1 hour",
+def drop_stream_redeliveries(valid: DataFrame, horizon: str = "15 minutes",
                              key: str = "event_id", arrival: str = "arrival_ts",
                              tie: str = "value") -> DataFrame:
     """Keep the copies of a stream that have no earlier copy within ``horizon``."""
@@ -58,7 +62,7 @@ def drop_stream_redeliveries(valid: DataFrame, horizon: str = "1 hour",
 
 def ingest_stream(messages: DataFrame, *, keys: Sequence[str] = DEFAULT_KEYS,
                   window: str = "600 seconds", watermark_delay: str = "10 minutes",
-                  dedup_horizon: str | None = "1 hour") -> tuple[DataFrame, DataFrame]:
+                  dedup_horizon: str | None = "15 minutes") -> tuple[DataFrame, DataFrame]:
     """``(winners, dead)`` streaming DataFrames from ``(value, arrival_ts)`` messages.
 
     ``winners`` holds one envelope per key and arrival window (plus
@@ -101,20 +105,23 @@ def _load_batch(raw_path: str, idempotent: bool, now: Column | None):
 def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_letter_path: str,
                  checkpoint_path: str, *, reference_mode: bool = False,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 watermark_delay: str = "10 minutes", dedup_horizon: str = "1 hour",
-                 window: str = "600 seconds") -> StreamIngest:
+                 watermark_delay: str = "10 minutes", dedup_horizon: str = "15 minutes",
+                 window: str = "600 seconds", spread_to: int | None = None) -> StreamIngest:
     """Start the ingest over Parquet message files arriving in ``source_path``.
 
     Two queries with their own checkpoints under ``checkpoint_path``: the
     events query (stateful) and the dead-letter query (stateless JSON sink).
     ``available_now`` processes what is there and stops; otherwise the
-    queries run until stopped.
+    queries run until stopped. ``spread_to`` round-robins each micro-batch over
+    that many tasks before decoding, for sources that arrive as few large
+    files (a busy topic read through many splits needs no such step).
     """
     def source() -> DataFrame:
         reader = spark.readStream.schema(MESSAGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source_path)
+        messages = reader.parquet(source_path)
+        return messages.repartition(spread_to) if spread_to else messages
 
     keys = ("business_key",) if reference_mode else DEFAULT_KEYS
     winners, _ = ingest_stream(source(), keys=keys, window=window,
