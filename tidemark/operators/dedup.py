@@ -103,36 +103,36 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     copies at 0 s, 400 s and 800 s keep the first and the third. This is what
     a stream that remembers ids for ``seconds`` does.
 
-    Plan: copies at one instant collapse to one row first (map-side). Per key,
-    a window over the distinct instants decides the common cases directly:
-    the first instant is always kept, and when the key's instants span at
-    most ``seconds`` nothing else is. Only keys whose copies chain beyond the
-    horizon go through a vectorised greedy pass (``applyInPandas``) over their
-    distinct instants; that pass sees two columns, not whole rows.
+    Plan: copies at one instant collapse to one row first (map-side, keeping
+    the smallest ``tie``). A window per key then decides the common cases
+    directly: the first instant is always kept, and when the key's instants
+    span at most ``seconds`` nothing else is. Only keys whose copies chain
+    beyond the horizon -- rare -- go through a vectorised greedy pass
+    (``applyInPandas``) over their distinct instants. Both branches read the
+    same marked rows, so the input is decoded and shuffled once.
     """
     horizon = int(seconds) * 1_000_000
+    others = [c for c in df.columns if c not in (key, arrival)]
     instants = df.groupBy(key, arrival).agg(
-        F.min_by(F.struct(*[c for c in df.columns if c not in (key, arrival)]), F.col(tie)).alias("_row"))
+        F.min_by(F.struct(*[F.col(c) for c in others]), F.col(tie)).alias("_row"))
     micros = F.unix_micros(F.col(arrival))
-    per_key = instants.select(key, arrival, micros.alias("_t"),
-                              F.min(micros).over(_by(key)).alias("_first"),
-                              F.max(micros).over(_by(key)).alias("_last"),
-                              "_row")
-    simple = per_key.where(F.col("_last") - F.col("_first") <= horizon) \
-        .where(F.col("_t") == F.col("_first"))
-    chained_keys = per_key.where(F.col("_last") - F.col("_first") > horizon) \
-        .select(key, F.col("_t"))
+    marked = instants.select(
+        key, arrival, "_row", micros.alias("_t"),
+        (F.max(micros).over(_by(key)) - F.min(micros).over(_by(key))).alias("_span"),
+        F.min(micros).over(_by(key)).alias("_first"),
+    )
+    simple = marked.where((F.col("_span") <= horizon) & (F.col("_t") == F.col("_first"))) \
+        .select(key, arrival, "_row.*")
+    chained = marked.where(F.col("_span") > horizon).select(key, arrival, "_t", "_row.*")
+    out_schema = chained.drop("_t").schema
 
     def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
-        idx = _greedy_keep(t, horizon)
-        return pd.DataFrame({key: pdf[key].iloc[0], "_t": t[idx]})
-
-    kept_chained = chained_keys.groupBy(key).applyInPandas(
-        keep, schema=f"{key} string, _t long")
-    chained = per_key.join(kept_chained, [key, "_t"], "left_semi")
-    both = simple.unionByName(chained)
-    return both.select(key, arrival, "_row.*")
+        pdf = pdf.sort_values("_t", kind="stable")
+        idx = _greedy_keep(pdf["_t"].to_numpy(dtype=np.int64), horizon)
+        return pdf.iloc[idx].drop(columns="_t")
+
+    kept_chained = chained.groupBy(key).applyInPandas(keep, schema=out_schema)
+    return simple.unionByName(kept_chained)
 
 
 def _by(key: str):

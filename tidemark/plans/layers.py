@@ -86,7 +86,7 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver
         .withColumn("effective_date", utc_date(F.col("effective_at")))
     write_clustered(silver, silver_path, partition_col="effective_date",
                     cluster_cols=("business_key",), mode="overwrite")
-    silver_table = spark.read.schema(CURRENT_STATE).parquet(silver_path)
+    silver_table = spark.read.schema(CURRENT_STATE).parquet(silver_path).select(*CURRENT_STATE.fieldNames())
     report["silver"] = assertion_report(silver_table, "silver")
 
     gold = daily_rollup(silver_table, loaded_at=loaded_at)

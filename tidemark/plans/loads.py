@@ -151,7 +151,7 @@ def silver_orders_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
         .withColumn("effective_date", utc_date(F.col("effective_at")))
     write_clustered(silver, f"{base}/silver", partition_col="effective_date",
                     cluster_cols=("business_key",), mode="overwrite")
-    table = spark.read.schema(CURRENT_STATE).parquet(f"{base}/silver")
+    table = spark.read.schema(CURRENT_STATE).parquet(f"{base}/silver").select(*CURRENT_STATE.fieldNames())
     _assertions_table(spark, assertion_report(table, "silver"), "silver", f"{base}/assertions")
     return table
 
