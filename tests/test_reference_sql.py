@@ -25,6 +25,8 @@ CASES = [
     (reports.bronze_skipped_rows, "late_rows_skipped_by_high_water_mark"),
     (reports.freshness_by_hour, "hourly_freshness"),
     (reports.freshness_check_exact, "exact_freshness_check"),
+    (reports.hot_business_keys, "most_changed_keys"),
+    (reports.late_ingestion_by_day, "late_ingestion_per_day"),
 ]
 SKIP_COLUMNS = {"checked_at", "hour_start"}
 

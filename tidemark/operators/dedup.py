@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MAX_LONG = 9_223_372_036_854_775_807
@@ -136,5 +136,4 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
 
 
 def _by(key: str):
-    from pyspark.sql import Window
     return Window.partitionBy(key)

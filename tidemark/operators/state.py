@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import newest_first
@@ -70,3 +70,21 @@ def key_collisions(events: DataFrame, key: str = "business_key",
         F.sum("_n").cast("bigint").alias("rows"),
     )
     return out.where(F.size("tables") >= 2)
+
+
+def hot_keys(events: DataFrame, top: int = 10, key: str = "business_key",
+             table: str = "source_table") -> DataFrame:
+    """The ``top`` keys with the most changes in each table, with their share.
+
+    A top-k report (the limit is the point): one aggregate per (table, key),
+    combined map-side, then a per-table rank over those counts. Keys holding
+    a large share are the ones that would skew a shuffle on the key.
+    """
+    per_key = events.groupBy(table, key).agg(F.count(F.lit(1)).alias("changes"))
+    by_table = Window.partitionBy(table)
+    ranked = per_key.select(
+        table, key, "changes",
+        (F.col("changes") / F.sum("changes").over(by_table)).alias("share"),
+        F.row_number().over(by_table.orderBy(F.desc("changes"), F.asc(key))).alias("rank"),
+    )
+    return ranked.where(F.col("rank") <= int(top))

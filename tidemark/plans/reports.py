@@ -26,7 +26,7 @@ from tidemark.operators.layers import (
     payload_text_member, to_bronze,
 )
 from tidemark.operators.reconcile import checksum_by_group, hashed, row_differences
-from tidemark.operators.state import current_state, deleted_keys, key_collisions, revived_keys
+from tidemark.operators.state import current_state, deleted_keys, hot_keys, key_collisions, revived_keys
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, backfill_events
 from tidemark.plans.layers import EPOCH
 from tidemark.plans.validation import validation_report
@@ -376,3 +376,14 @@ def event_table_daily_checks(spark: SparkSession, tables_dir: str, table: str =
     events = spark.read.parquet(table_path(tables_dir, table)).select(
         wall_clock_as_utc(F.col(ts_col)).alias("event_timestamp"), F.col(id_col).alias("event_id"))
     return checks.daily_checks_backtest(events, threshold)
+
+
+def hot_business_keys(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The ten most-changed business keys of each source table, with their share."""
+    return hot_keys(_raw(spark, tables_dir), top)
+
+
+def late_ingestion_by_day(spark: SparkSession, tables_dir: str, min_delay_hours: int = 24
+                          ) -> DataFrame:
+    """Per partition day, raw rows ingested a day or more after their event time."""
+    return checks.late_ingestion(_raw(spark, tables_dir), min_delay_hours)
