@@ -27,8 +27,11 @@ CASES = [
     (reports.freshness_check_exact, "exact_freshness_check"),
     (reports.hot_business_keys, "most_changed_keys"),
     (reports.late_ingestion_by_day, "late_ingestion_per_day"),
+    (reports.orders_daily, "daily_order_mart"),
+    (reports.assert_unique_gold, "repeated_gold_keys"),
+    (reports.assert_not_null_gold, "gold_required_nulls"),
 ]
-SKIP_COLUMNS = {"checked_at", "hour_start"}
+SKIP_COLUMNS = {"checked_at", "hour_start", "gold_loaded_at"}
 
 
 def normalise(value):
