@@ -8,7 +8,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import drop_redeliveries_within, first_arrival, last_write_wins
 from tidemark.operators.state import current_state, deleted_keys, key_collisions, revived_keys

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import checks
 from tidemark.operators.assertions import not_null_summary, unique_key_violations

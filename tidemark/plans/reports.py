@@ -6,8 +6,6 @@ their documented defaults and returns a lazy DataFrame; nothing is written.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from tidemark.operators.layers import (
 )
 from tidemark.operators.reconcile import checksum_by_group, hashed, row_differences
 from tidemark.operators.state import current_state, deleted_keys, hot_keys, key_collisions, revived_keys
-from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, backfill_events
+from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant
 from tidemark.plans.layers import EPOCH
 from tidemark.plans.validation import validation_report
 from tidemark.schemas import ENVELOPE_COLUMNS
@@ -135,11 +133,6 @@ def dedup_event_id_within(spark: SparkSession, tables_dir: str, seconds: int = 6
     return kept.select("event_id", "arrival_ts", "source_table", "business_key", "event_timestamp")
 
 
-def backfill_single_window_rows(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """The backfill without time windows: one row per (source table, business key)."""
-    return backfill_events(_lines(spark, tables_dir), now=now, window_seconds=None)
-
-
 # -- layers ---------------------------------------------------------------------
 
 def bronze_events(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:

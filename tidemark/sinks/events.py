@@ -14,7 +14,6 @@ Plain Parquet has no transactions: allow one writer per table at a time.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,12 +105,3 @@ def rebuild_days(spark: SparkSession, path: str, days: Sequence, staging_path: s
     staged = spark.read.schema(schema).parquet(staging_path)
     write_clustered(staged, path, partition_col=partition_col, cluster_cols=cluster_cols,
                     mode="overwrite", dynamic_overwrite=True)
-
-
-def local_path(path: str) -> str:
-    return path.removeprefix("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
