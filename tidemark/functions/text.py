@@ -16,9 +16,18 @@ UNICODE_SPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
-_STRIP_PATTERN = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
+#: The same characters as one string, for ``btrim``.
+UNICODE_SPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
 
 
 def strip_unicode_space(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only strips spaces)."""
-    return F.regexp_replace(text, _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space (``trim`` only strips spaces).
+
+    ``btrim`` with an explicit character set: a per-character scan from both
+    ends, cheaper than a regular expression.
+    """
+    return F.btrim(text, F.lit(UNICODE_SPACE_CHARS))

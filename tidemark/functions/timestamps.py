@@ -14,10 +14,9 @@ from tidemark.functions.json import json_kind
 #: ISO-8601 date-time text: date, ``T`` or space, time with optional seconds
 #: and fraction, optional ``Z`` or numeric offset.
 ISO_DATETIME = (
-    r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-    r"([Zz]|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
-_HAS_OFFSET = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 _DIGITS = r"^[0-9]+$"
 
 #: Epoch numbers above this are milliseconds, below it seconds.
@@ -34,10 +33,23 @@ def _from_epoch(number: Column) -> Column:
     return F.timestamp_micros(micros.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
+def _has_offset(text: Column) -> Column:
+    """Whether ISO text (already shape-checked) ends in ``Z``, ``+HH``, ``+HHMM`` or ``+HH:MM``.
+
+    Past the date, a sign can only start an offset, so plain character tests
+    suffice; they are much cheaper per row than a second regular expression.
+    """
+    n = F.length(text)
+
+    def sign_at(back: int) -> Column:
+        return F.substring(text, n - back, 1).isin("+", "-")
+    return text.endswith("Z") | sign_at(2) | sign_at(4) | sign_at(5)
+
+
 def _from_iso_text(text: Column) -> Column:
-    normalised = F.regexp_replace(text, "^(.{10})[t ]", "$1T")
-    with_offset = F.when(normalised.rlike(_HAS_OFFSET), normalised) \
-        .otherwise(F.concat(normalised, F.lit("+00:00")))
+    # text without an offset means UTC; casting text that has one as-is avoids
+    # a failing (exception-raising) cast
+    with_offset = F.when(_has_offset(text), text).otherwise(F.concat(text, F.lit("+00:00")))
     return with_offset.try_cast("timestamp")
 
 
