@@ -30,6 +30,9 @@ CASES = [
     (reports.orders_daily, "daily_order_mart"),
     (reports.assert_unique_gold, "repeated_gold_keys"),
     (reports.assert_not_null_gold, "gold_required_nulls"),
+    (reports.reconcile_orders, "order_checksums_by_region"),
+    (reports.reconcile_customers, "customer_checksums_by_region"),
+    (reports.reconcile_order_rows, "order_row_differences"),
 ]
 SKIP_COLUMNS = {"checked_at", "hour_start", "gold_loaded_at"}
 
