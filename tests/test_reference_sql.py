@@ -33,6 +33,7 @@ CASES = [
     (reports.reconcile_orders, "order_checksums_by_region"),
     (reports.reconcile_customers, "customer_checksums_by_region"),
     (reports.reconcile_order_rows, "order_row_differences"),
+    (reports.load_validation_report, "load_validation_report"),
 ]
 SKIP_COLUMNS = {"checked_at", "hour_start", "gold_loaded_at"}
 
