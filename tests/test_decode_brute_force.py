@@ -75,7 +75,7 @@ def text_of(value):
     return json.dumps(canonical(value), sort_keys=True)
 
 
-def reference_decode(body: bytes):
+def plain_decode(body: bytes):
     """The envelope as a tuple, or None when the body is not a valid envelope."""
     try:
         text = body.decode("utf-8")
@@ -130,10 +130,10 @@ def _spark_rows(df):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_message_decoding_matches_reference_decoder(spark, data_dir, scale):
+def test_message_decoding_matches_plain_decoder(spark, data_dir, scale):
     tables_dir = os.path.join(data_dir, scale)
     bodies = pq.read_table(table_path(tables_dir, "bus_messages"), columns=["value"]).column(0).to_pylist()
-    expected = Counter(e for e in (reference_decode(b) for b in bodies) if e is not None)
+    expected = Counter(e for e in (plain_decode(b) for b in bodies) if e is not None)
     decoded = decode(read_messages(spark, table_path(tables_dir, "bus_messages")))
     got = _spark_rows(valid_envelopes(decoded))
     assert got == expected
@@ -141,9 +141,9 @@ def test_message_decoding_matches_reference_decoder(spark, data_dir, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_line_decoding_matches_reference_decoder(spark, data_dir, scale):
+def test_line_decoding_matches_plain_decoder(spark, data_dir, scale):
     tables_dir = os.path.join(data_dir, scale)
     lines = pq.read_table(table_path(tables_dir, "backfill_lines"), columns=["value"]).column(0).to_pylist()
-    expected = Counter(e for e in (reference_decode(v.encode("utf-8")) for v in lines) if e is not None)
+    expected = Counter(e for e in (plain_decode(v.encode("utf-8")) for v in lines) if e is not None)
     got = _spark_rows(valid_envelopes(decode(read_export_lines(spark, table_path(tables_dir, "backfill_lines")), "value")))
     assert got == expected

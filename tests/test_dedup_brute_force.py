@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from test_decode_brute_force import reference_decode, text_of
+from test_decode_brute_force import plain_decode, text_of
 from tidemark.plans import reports
 from tidemark.sources.tables import table_path
 
@@ -40,7 +40,7 @@ def messages(tables_dir):
 def envelopes(rows):
     out = []
     for body, extra in rows:
-        e = reference_decode(body)
+        e = plain_decode(body)
         if e is not None:
             out.append((dict(zip(FIELDS, e)), body, extra))
     return out

@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL run by DuckDB on the same tables."""
+"""Reports compared with DuckDB SQL over the same tables."""
 
 import math
 import os
@@ -60,7 +60,7 @@ def duck(tables_dir, sql):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("report, sql_name", CASES, ids=[c[1] for c in CASES])
-def test_report_matches_reference_sql(spark, data_dir, scale, report, sql_name):
+def test_report_matches_duckdb_sql(spark, data_dir, scale, report, sql_name):
     tables_dir = os.path.join(data_dir, scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")

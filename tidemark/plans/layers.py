@@ -6,7 +6,7 @@ runs append what is new. Two strategies exist:
 * ``anti_join`` (default): every event id bronze does not hold yet, once,
   whatever its event time -- late rows are not lost;
 * ``high_water_mark``: only rows strictly newer than bronze's latest event
-  time, the original incremental rule, which skips late rows for good.
+  time, a cheaper rule that skips late rows for good.
 
 Silver (current orders) and gold (daily mart) are rebuilt whole. After each
 layer its unique-key and not-null assertions run and are reported; a failing

@@ -109,7 +109,7 @@ def lww_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lww_business_key_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Winner per (business key, window), ignoring the table -- the original keying."""
+    """Winner per (business key, window), ignoring the table: tables sharing a key merge."""
     return _lww_lines(spark, tables_dir, ["business_key"]).select(
         "business_key", "window_start", "source_table", "event_id", "event_timestamp",
         "operation", "payload", "events")

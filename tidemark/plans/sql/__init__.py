@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports compute.
+"""DuckDB SQL stating what several reports compute, as a cross-check.
 
 Each file reads the tables as views named after them and returns the same
 columns as its report; the tests run both and compare.

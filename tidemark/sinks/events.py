@@ -61,7 +61,7 @@ def append_new_events(df: DataFrame, path: str, *, schema: StructType, id_col: s
     ``df`` must hold each id at most once (the dedup steps guarantee it). The
     existing ids are read only from the days the batch touches -- an event's
     copies share its event time and hence its day -- and the anti join runs on
-    (day, id). ``idempotent=False`` appends blindly, as the original loader did.
+    (day, id). ``idempotent=False`` appends blindly (at-least-once).
     """
     spark = df.sparkSession
     batch = df.persist()

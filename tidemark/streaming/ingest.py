@@ -20,8 +20,8 @@ Plan of the main query (all built-in stateful operators, checkpointed):
    without writing an event id the table already holds, so a micro-batch
    replayed after a failure, or a redelivery beyond the horizon, adds nothing.
 
-Windows close when the watermark passes their end. ``reference_mode`` keeps
-the original behaviour: business key alone, no event-id step, plain append.
+Windows close when the watermark passes their end. ``key_only_append`` is a
+lighter at-least-once mode: business key alone, no event-id step, plain append.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def _load_batch(raw_path: str, idempotent: bool, now: Column | None):
 
 
 def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_letter_path: str,
-                 checkpoint_path: str, *, reference_mode: bool = False,
+                 checkpoint_path: str, *, key_only_append: bool = False,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  watermark_delay: str = "10 minutes", dedup_horizon: str = "15 minutes",
                  window: str = "600 seconds", spread_to: int | None = None) -> StreamIngest:
@@ -123,10 +123,10 @@ def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_lett
         messages = reader.parquet(source_path)
         return messages.repartition(spread_to) if spread_to else messages
 
-    keys = ("business_key",) if reference_mode else DEFAULT_KEYS
+    keys = ("business_key",) if key_only_append else DEFAULT_KEYS
     winners, _ = ingest_stream(source(), keys=keys, window=window,
                                watermark_delay=watermark_delay,
-                               dedup_horizon=None if reference_mode else dedup_horizon)
+                               dedup_horizon=None if key_only_append else dedup_horizon)
     _, dead = ingest_stream(source(), keys=keys, window=window, dedup_horizon=None)
 
     def trigger(writer):
@@ -135,7 +135,7 @@ def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_lett
     events = trigger(
         winners.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_path}/events")
-        .foreachBatch(_load_batch(raw_path, idempotent=not reference_mode, now=None))
+        .foreachBatch(_load_batch(raw_path, idempotent=not key_only_append, now=None))
     ).start()
     dead_q = trigger(
         dead.writeStream.outputMode("append").format("json")
