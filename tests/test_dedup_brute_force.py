@@ -125,3 +125,54 @@ def test_ingest_counts_match(spark, tables):
     assert r.events_dedup_kept == len(groups)
     assert r.events_dedup_dropped == len(valid) - len(groups)
     assert 0 <= r.events_invalid_timestamp <= r.envelopes_decoded_fail
+
+
+NOW = dt.datetime(2026, 4, 1)
+CANONICAL = ("event_id", "event_timestamp", "ingested_at", "source_table", "business_key", "operation",
+             "payload_json", "payload_before_json", "schema_version", "partition_date")
+
+
+def canonical_row(env):
+    return (env["event_id"], env["event_timestamp"], env["ingested_at"] or NOW, env["source_table"],
+            env["business_key"], env["operation"], env["payload"], env["payload_before"],
+            env["schema_version"], env["event_timestamp"].date())
+
+
+def spark_canonical(df):
+    out = Counter()
+    for r in df.collect():
+        d = r.asDict()
+        d["payload_json"], d["payload_before_json"] = as_text(d["payload_json"]), as_text(d["payload_before_json"])
+        out[tuple(d[c] for c in CANONICAL)] += 1
+    return out
+
+
+def test_canonical_lines_match(spark, tables):
+    expected = Counter(canonical_row(env) for env, _, _ in envelopes(_lines(tables)))
+    assert spark_canonical(reports.canonical_backfill_lines(spark, tables)) == expected
+
+
+def test_backfill_table_matches(spark, tables):
+    from tidemark.plans import loads
+    expected = Counter(canonical_row(newest(envs)) for envs in _windowed(tables, True).values())
+    assert spark_canonical(loads.backfill(spark, tables)) == expected
+
+
+def test_current_state_all_tables_matches(spark, tables):
+    raw = pq.read_table(table_path(tables, "raw_events")).to_pylist()
+    groups = defaultdict(list)
+    for r in raw:
+        groups[(r["source_table"], r["business_key"])].append(r)
+    expected = Counter()
+    for (table, key), rows in groups.items():
+        w = max(rows, key=lambda r: (r["event_timestamp"], r["event_id"].encode("utf-8")))
+        if w["operation"] == "delete":
+            continue
+        try:
+            payload = text_of(json.loads(w["payload_json"]))
+        except ValueError:
+            payload = None
+        expected[(table, key, w["event_id"], w["operation"], _naive(w["event_timestamp"]), payload)] += 1
+    got = Counter((r.source_table, r.business_key, r.event_id, r.operation, r.effective_at, as_text(r.payload))
+                  for r in reports.current_state_all_tables(spark, tables).collect())
+    assert got == expected
