@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.canonical import to_canonical
-from tidemark.operators.decode import dead_letters, decode, valid_envelopes
+from tidemark.operators.decode import BAD_TIMESTAMP, ERROR, dead_letters, decode, valid_envelopes
 from tidemark.operators.dedup import newest_first
 from tidemark.schemas import ENVELOPE_COLUMNS, MESSAGE, RAW_EVENT, RAW_EVENT_COLUMNS
 from tidemark.sinks.events import append_new_events
@@ -86,6 +86,24 @@ class StreamIngest:
     events: StreamingQuery
     dead_letters: StreamingQuery
 
+    def counters(self) -> dict:
+        """Ingest counters summed over the progress reports kept by both queries.
+
+        ``envelopes_decoded_ok`` / ``_fail`` and ``events_invalid_timestamp``
+        come from the dead-letter query (which decodes every message once),
+        ``events_dedup_kept`` from the winners the events query wrote, and
+        ``events_dedup_dropped`` is the difference (redeliveries included).
+        """
+        totals: dict[str, int] = {}
+        for query in (self.events, self.dead_letters):
+            for progress in query.recentProgress:
+                for metrics in (progress.observedMetrics or {}).values():
+                    for name, value in metrics.asDict().items():
+                        totals[name] = totals.get(name, 0) + int(value or 0)
+        if "envelopes_decoded_ok" in totals and "events_dedup_kept" in totals:
+            totals["events_dedup_dropped"] = totals["envelopes_decoded_ok"] - totals["events_dedup_kept"]
+        return totals
+
     def await_done(self, timeout: float | None = None) -> None:
         for q in (self.events, self.dead_letters):
             q.awaitTermination(timeout)
@@ -127,7 +145,13 @@ def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_lett
     winners, _ = ingest_stream(source(), keys=keys, window=window,
                                watermark_delay=watermark_delay,
                                dedup_horizon=None if key_only_append else dedup_horizon)
-    _, dead = ingest_stream(source(), keys=keys, window=window, dedup_horizon=None)
+    winners = winners.observe("dedup_counts", F.count(F.lit(1)).alias("events_dedup_kept"))
+    decoded = decode(source()).observe(
+        "decode_counts",
+        F.count_if(F.col(ERROR).isNull()).alias("envelopes_decoded_ok"),
+        F.count_if(F.col(ERROR).isNotNull()).alias("envelopes_decoded_fail"),
+        F.count_if(F.col(BAD_TIMESTAMP)).alias("events_invalid_timestamp"))
+    dead = dead_letters(decoded)
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer
