@@ -82,3 +82,9 @@ def test_validation_report_and_alerts(spark, sf001):
     assert all(r.target_date == dt.date(2026, 3, 20) and r.scope == "all" for r in report.values())
     alerts = {r.kind for r in loads.validation_alerts(spark, sf001).collect()}
     assert alerts == {k for k, r in report.items() if r.failed}
+
+
+def test_incremental_silver_state_equals_full_rebuild(spark, sf001):
+    direct = reports.orders_daily(spark, sf001).drop("gold_loaded_at")
+    staged = loads.refresh(spark, sf001, runs=2, first_cutoff="2026-03-16 00:00:00").drop("gold_loaded_at")
+    assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0

@@ -11,6 +11,13 @@ runs append what is new. Two strategies exist:
 Silver (current orders) and gold (daily mart) are rebuilt whole. After each
 layer its unique-key and not-null assertions run and are reported; a failing
 assertion does not undo the load.
+
+With ``state_path``, silver is not recomputed from all of bronze: a state
+table keeps the newest change of every key, deletes included, and each run
+merges only the rows bronze just received into it. Last-write-wins is a max,
+so the merge gives exactly the full recomputation (a kept tombstone stops a
+late, older insert from reviving a deleted key), while the work per refresh
+scales with the number of keys and new rows instead of the whole history.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from tidemark.functions.timestamps import utc_date
 from tidemark.operators.assertions import LAYER_ASSERTIONS, not_null_summary, unique_key_violations
 from tidemark.operators.dedup import first_arrival
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
+from tidemark.operators.state import newest_change
 from tidemark.plans.ingest import as_instant
 from tidemark.schemas import BRONZE_COLUMNS, BRONZE_EVENT, CURRENT_STATE, ORDERS_DAILY, RAW_EVENT_COLUMNS
 from tidemark.sinks.events import table_exists, write_clustered
@@ -65,9 +73,30 @@ class RefreshResult:
     assertions: dict = field(default_factory=dict)
 
 
+_STATE_COLUMNS = ("business_key", "event_id", "operation", "event_timestamp", "payload")
+
+
+def merged_state(spark: SparkSession, state_path: str, increment: DataFrame, bronze: DataFrame,
+                 entity: str) -> DataFrame:
+    """Newest change per key (deletes kept) after this run, checkpointed.
+
+    From the stored state plus this run's bronze rows when a state exists,
+    else from all of bronze.
+    """
+    if table_exists(spark, state_path):
+        previous = spark.read.parquet(state_path).select(*_STATE_COLUMNS)
+        new_rows = increment.where(F.col("source_table") == F.lit(entity)).select(*_STATE_COLUMNS)
+        source = previous.unionByName(new_rows)
+    else:
+        source = bronze.where(F.col("source_table") == F.lit(entity)).select(*_STATE_COLUMNS)
+    # materialised before the state path is overwritten with it
+    return newest_change(source, keys=("business_key",),
+                         carry=("event_id", "operation", "event_timestamp", "payload")).checkpoint()
+
+
 def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_path: str,
                    gold_path: str, *, now=None, strategy: str = "anti_join",
-                   entity: str = "orders") -> RefreshResult:
+                   entity: str = "orders", state_path: str | None = None) -> RefreshResult:
     """Load bronze from ``raw``, rebuild silver and gold, assert after each layer."""
     loaded_at = as_instant(now) if now is not None else F.current_timestamp()
     existing = spark.read.schema(BRONZE_EVENT).parquet(bronze_path) \
@@ -82,8 +111,16 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver
         if table_exists(spark, bronze_path) else increment
     report = {"bronze": assertion_report(bronze, "bronze")}
 
-    silver = entity_current_state(bronze, entity, loaded_at, payload_col="payload") \
-        .withColumn("effective_date", utc_date(F.col("effective_at")))
+    if state_path:
+        state = merged_state(spark, state_path, increment, bronze, entity)
+        write_clustered(state, state_path, partition_col=None, cluster_cols=("business_key",),
+                        mode="overwrite")
+        silver = state.where(F.col("operation") != "delete").select(
+            "business_key", "operation", F.col("event_timestamp").alias("effective_at"),
+            "payload", loaded_at.alias("silver_loaded_at"))
+    else:
+        silver = entity_current_state(bronze, entity, loaded_at, payload_col="payload")
+    silver = silver.withColumn("effective_date", utc_date(F.col("effective_at")))
     write_clustered(silver, silver_path, partition_col="effective_date",
                     cluster_cols=("business_key",), mode="overwrite")
     silver_table = spark.read.schema(CURRENT_STATE).parquet(silver_path).select(*CURRENT_STATE.fieldNames())

@@ -73,14 +73,21 @@ def backfill_to_gold(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> D
     return result.gold
 
 
-def refresh(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, runs: int = 1) -> DataFrame:
-    """Refresh bronze, silver and gold from the raw table; return gold."""
+def refresh(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, runs: int = 1,
+            first_cutoff=None) -> DataFrame:
+    """Refresh bronze, silver (through its key state) and gold from the raw table; return gold.
+
+    ``first_cutoff`` makes the first run see only rows ingested before it, so
+    later runs exercise the incremental path.
+    """
     base = run_dir(spark, "refresh-layers")
     raw = read_raw_events(spark, table_path(tables_dir, "raw_events"))
     result = None
-    for _ in range(runs):
-        result = refresh_layers(spark, raw, f"{base}/bronze", f"{base}/silver", f"{base}/gold",
-                                now=now)
+    for i in range(runs):
+        seen = raw.where(F.col("ingested_at") < as_instant(first_cutoff)) \
+            if first_cutoff is not None and i == 0 else raw
+        result = refresh_layers(spark, seen, f"{base}/bronze", f"{base}/silver", f"{base}/gold",
+                                now=now, state_path=f"{base}/orders_state")
     return result.gold
 
 
