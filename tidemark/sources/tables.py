@@ -51,7 +51,11 @@ def read_export_files(spark: SparkSession, glob: str) -> DataFrame:
 
     Blank and malformed lines are kept, so they reach the dead letters. The
     text source does not expose line numbers; ``line_no`` is the line's order
-    within its input split, which keeps the first-copy rule deterministic.
+    within its input split, which keeps the first-copy rule deterministic
+    (copies of one event exported twice are identical lines). The line reader
+    drops a UTF-8 byte-order mark at the very start of a file, treating it as
+    the file's encoding mark; one at the start of any other line is kept and
+    makes that line a dead letter.
     """
     lines = spark.read.text(glob)
     return lines.select(
