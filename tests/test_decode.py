@@ -42,9 +42,28 @@ def run(spark, bodies):
     return decoded, valid_envelopes(decoded, keep=("arrival_ts",)).collect(), dead_letters(decoded).collect()
 
 
+_RESULTS: dict = {}
+
+
+def decode_cases(spark, bodies):
+    """Decode many case bodies in one Spark job; results cached by body."""
+    todo = [b for b in dict.fromkeys(bodies) if b not in _RESULTS]
+    if not todo:
+        return
+    df = spark.createDataFrame([(i, bytearray(b), ARRIVAL) for i, b in enumerate(todo)],
+                               "case_id int, value binary, arrival_ts timestamp")
+    decoded = decode(df)
+    good = {r.case_id: r for r in valid_envelopes(decoded, keep=("arrival_ts", "case_id")).collect()}
+    bad = {r.case_id: r for r in dead_letters(decoded, keep=("case_id",)).collect()}
+    for i, b in enumerate(todo):
+        _RESULTS[b] = (good.get(i), bad.get(i))
+
+
 def one(spark, raw):
-    _, good, bad = run(spark, [raw])
-    return (good[0] if good else None), (bad[0] if bad else None)
+    """``(envelope, dead_letter)`` of one body, one of them None."""
+    if raw not in _RESULTS:
+        decode_cases(spark, [raw] + all_case_bodies())
+    return _RESULTS[raw]
 
 
 def test_base_message_decodes(spark):
@@ -62,13 +81,16 @@ def test_not_json_goes_to_dead_letters(spark):
     assert bad.raw == "not-a-json" and bad.error
 
 
-@pytest.mark.parametrize("raw", [
+STRUCTURAL = [
     b"", b"\xff\xfe{}", b"[1]", b"null", body() + b" x", body() + b"] x",
     b'{"event_id": "a", "event_id": "b"}', b"\xef\xbb\xbf" + body(),
     body().replace(b'"amount": 100', b'"amount": NaN'),
     body().replace(b'"amount": 100', b'"amount": Infinity'),
     body()[:-5],
-])
+]
+
+
+@pytest.mark.parametrize("raw", STRUCTURAL)
 def test_structural_failures(spark, raw):
     good, bad = one(spark, raw)
     assert good is None and bad is not None and bad.error
@@ -90,13 +112,16 @@ def test_required_field_missing_or_null(spark, field):
     assert one(spark, body(**{field: None}))[0] is None
 
 
-@pytest.mark.parametrize("changes", [
+INVALID = [
     {"event_id": 12}, {"business_key": 12}, {"business_key": "   "}, {"operation": "upsert"},
     {"operation": "INSERT"}, {"payload": None}, {"payload": [1]}, {"payload": "x"},
     {"payload_before": [1]}, {"schema_version": 2.5}, {"schema_version": None},
     {"schema_version": "v2"}, {"event_timestamp": "10:00:00"}, {"event_timestamp": "now"},
     {"event_timestamp": ""}, {"ingested_at": "yesterday"}, {"event_timestamp": True},
-])
+]
+
+
+@pytest.mark.parametrize("changes", INVALID)
 def test_invalid_fields(spark, changes):
     good, bad = one(spark, body(**changes))
     assert good is None and bad.error
@@ -129,8 +154,11 @@ def test_schema_version(spark, version, expected):
     assert one(spark, body(schema_version=version))[0].schema_version == expected
 
 
-@pytest.mark.parametrize("ts", [1780308000, "1780308000", 1780308000000, "2026-06-01T10:00:00",
-                                "2026-06-01T10:00:00Z", "2026-06-01T07:00:00-03:00"])
+TIMESTAMPS = [1780308000, "1780308000", 1780308000000, "2026-06-01T10:00:00",
+              "2026-06-01T10:00:00Z", "2026-06-01T07:00:00-03:00"]
+
+
+@pytest.mark.parametrize("ts", TIMESTAMPS)
 def test_timestamp_shapes(spark, ts):
     good, _ = one(spark, body(event_timestamp=ts))
     assert good.event_timestamp == dt.datetime(2026, 6, 1, 10, 0)
@@ -190,3 +218,20 @@ def test_filters_stay_above_the_decode(spark):
             walk(p.children().apply(i))
     walk(plan)
     assert filters and all("parseJson" not in f and "parse_json" not in f for f in filters)
+
+
+REQUIRED = ["event_id", "event_timestamp", "source_table", "business_key", "operation"]
+
+
+def all_case_bodies():
+    """Every body the single-case tests decode, so one job serves them all."""
+    bodies = [body(), b"not-a-json", b" \t" + body() + b"\r\n", b'{"a": "\xff"}', *STRUCTURAL]
+    bodies += [body(**{f: _MISSING}) for f in REQUIRED] + [body(**{f: None}) for f in REQUIRED]
+    bodies += [body(**c) for c in INVALID]
+    bodies += [body(operation=op, payload=_MISSING) for op in ("insert", "update", "delete")]
+    bodies += [body(business_key="\t order-1　 "), body(source_table=" orders"),
+               body(source={"connector": "x"}, _trace=1)]
+    bodies += [body(payload_before=b) for b in (_MISSING, None, {})]
+    bodies += [body(schema_version=v) for v in (_MISSING, "2", 2.0, 2)]
+    bodies += [body(event_timestamp=t) for t in TIMESTAMPS]
+    return bodies

@@ -166,18 +166,20 @@ def valid_envelopes(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return decoded.where(_is_valid()).select(*ENVELOPE_COLUMNS, *keep)
 
 
-def dead_letters(decoded: DataFrame, now: Column | None = None) -> DataFrame:
-    """Rows of :func:`decode` that failed, as ``(raw, error, ts)``.
+def dead_letters(decoded: DataFrame, now: Column | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of :func:`decode` that failed, as ``(raw, error, ts)`` plus ``keep``.
 
     ``raw`` is the body as text with every invalid UTF-8 sequence replaced by
     U+FFFD; ``ts`` is when the row was set aside (``now``, default the current
-    time).
+    time). ``keep`` carries input columns along, e.g. a file path and line.
     """
     ts = now if now is not None else F.current_timestamp()
     return decoded.where(_is_invalid()).select(
         F.make_valid_utf8(F.col(_TEXT)).alias("raw"),
         F.col(ERROR).alias("error"),
         ts.alias("ts"),
+        *keep,
     )
 
 

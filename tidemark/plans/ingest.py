@@ -76,7 +76,8 @@ def run_backfill(lines: DataFrame, raw_path: str, dead_letter_prefix: str, *, no
     """
     decoded = decode(lines, "value").persist()
     try:
-        write_dead_letters(dead_letters(decoded), dead_letter_prefix)
+        where = tuple(c for c in ("file_path", "line_no") if c in lines.columns)
+        write_dead_letters(dead_letters(decoded, keep=where), dead_letter_prefix)
         valid = valid_envelopes(decoded, keep=("file_path", "line_no"))
         winners = dedup_lines(valid, keys, window_seconds)
         canonical = to_canonical(winners.select(*ENVELOPE_COLUMNS),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def write_dead_letters(dead: DataFrame, prefix: str) -> None:
-    """Append ``(raw, error, ts)`` records as JSON-lines files under ``prefix``."""
-    dead.select("raw", "error", "ts").write.mode("append").json(prefix)
+    """Append ``(raw, error, ts, ...)`` records as JSON-lines files under ``prefix``.
+
+    Extra columns (a file path and line number, say) are written along.
+    """
+    dead.write.mode("append").json(prefix)
 
 
 def publish_alerts(alerts: DataFrame, path: str) -> None:
