@@ -22,9 +22,3 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")

@@ -58,7 +58,12 @@ RAW_EVENT_COLUMNS = [f.name for f in RAW_EVENT.fields]
 
 #: Bronze: raw columns with parsed payloads (JSON text, null when invalid).
 BRONZE_EVENT = StructType([
-    *[f for f in RAW_EVENT.fields if f.name not in ("payload_json", "payload_before_json", "schema_version", "partition_date")],
+    StructField("event_id", StringType(), True),
+    StructField("event_timestamp", TimestampType(), True),
+    StructField("ingested_at", TimestampType(), True),
+    StructField("source_table", StringType(), True),
+    StructField("business_key", StringType(), True),
+    StructField("operation", StringType(), True),
     StructField("payload", StringType(), True),
     StructField("payload_before", StringType(), True),
     StructField("schema_version", LongType(), True),
@@ -66,11 +71,7 @@ BRONZE_EVENT = StructType([
     StructField("bronze_loaded_at", TimestampType(), True),
 ])
 
-BRONZE_COLUMNS = [
-    "event_id", "event_timestamp", "ingested_at", "source_table", "business_key",
-    "operation", "payload", "payload_before", "schema_version", "partition_date",
-    "bronze_loaded_at",
-]
+BRONZE_COLUMNS = [f.name for f in BRONZE_EVENT.fields]
 
 #: Silver: the current state of one entity table.
 CURRENT_STATE = StructType([
