@@ -102,11 +102,20 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver
     existing = spark.read.schema(BRONZE_EVENT).parquet(bronze_path) \
         if table_exists(spark, bronze_path) else None
     increment = bronze_increment(raw.select(*RAW_EVENT_COLUMNS), existing, loaded_at, strategy) \
-        .select(*BRONZE_COLUMNS).checkpoint()
-    appended = increment.count()
-    if appended:
+        .select(*BRONZE_COLUMNS)
+    if existing is None:
+        # first load: nothing depends on bronze's prior state, write straight through
         write_clustered(increment, bronze_path, partition_col="partition_date",
                         cluster_cols=("source_table", "business_key"))
+        increment = spark.read.schema(BRONZE_EVENT).parquet(bronze_path).select(*BRONZE_COLUMNS)
+        appended = increment.count()
+    else:
+        # the increment is defined by bronze before this append: materialise it first
+        increment = increment.checkpoint()
+        appended = increment.count()
+        if appended:
+            write_clustered(increment, bronze_path, partition_col="partition_date",
+                            cluster_cols=("source_table", "business_key"))
     bronze = spark.read.schema(BRONZE_EVENT).parquet(bronze_path).select(*BRONZE_COLUMNS) \
         if table_exists(spark, bronze_path) else increment
     report = {"bronze": assertion_report(bronze, "bronze")}
