@@ -176,3 +176,36 @@ def test_current_state_all_tables_matches(spark, tables):
     got = Counter((r.source_table, r.business_key, r.event_id, r.operation, r.effective_at, as_text(r.payload))
                   for r in reports.current_state_all_tables(spark, tables).collect())
     assert got == expected
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return {str: "string", dict: "object", list: "array"}[type(v)]
+
+
+def test_payload_drift_matches(spark, tables):
+    raw = pq.read_table(table_path(tables, "raw_events")).to_pylist()
+    objects, rows, kinds = Counter(), Counter(), defaultdict(set)
+    for r in raw:
+        try:
+            doc = json.loads(r["payload_json"], object_pairs_hook=dict)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        group = (r["source_table"], r["schema_version"])
+        objects[group] += 1
+        for k, v in doc.items():
+            rows[group + (k,)] += 1
+            kinds[group + (k,)].add(_kind(v))
+    expected = {k: (n, sorted(kinds[k]), n / objects[k[:2]]) for k, n in rows.items()}
+    got = {(r.source_table, r.schema_version, r.member): (r.rows, r.kinds, r.share)
+           for r in reports.payload_drift(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, ks, share) in expected.items():
+        assert got[k][0] == n and got[k][1] == ks and abs(got[k][2] - share) < 1e-12

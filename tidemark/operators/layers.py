@@ -119,3 +119,23 @@ def daily_rollup(current: DataFrame, *, date_col: str = "effective_at", payload_
         F.round(avg, 9).cast("decimal(38,9)").alias("avg_amount"),
         stamp.alias("gold_loaded_at"),
     )
+
+
+def payload_members(raw: DataFrame, payload_col: str = "payload_json",
+                    by: Sequence[str] = ("source_table", "schema_version")) -> DataFrame:
+    """Payload drift: per group and top-level payload member, its rows and JSON types.
+
+    Each payload object is cast to a map and exploded into its members; one
+    aggregate per (group, member) counts the rows carrying it and collects the
+    JSON types seen (at most seven). Output: ``by``, ``member``, ``rows``,
+    ``kinds`` (sorted) and ``share`` of the group's parsed payloads. Text that
+    is not a JSON object contributes no members.
+    """
+    members = F.try_variant_get(F.try_parse_json(F.col(payload_col)), "$", "map<string,variant>")
+    groups = raw.groupBy(*by).agg(F.count_if(members.isNotNull()).alias("_objects"))
+    exploded = raw.select(*by, F.explode(members).alias("member", "_value"))
+    per_member = exploded.groupBy(*by, "member").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_set(json_kind(F.col("_value")))).alias("kinds"))
+    return per_member.join(groups, list(by)).select(
+        *by, "member", "rows", "kinds", (F.col("rows") / F.col("_objects")).alias("share"))

@@ -20,8 +20,8 @@ from tidemark.operators.dedup import (
     last_write_wins,
 )
 from tidemark.operators.layers import (
-    daily_rollup, entity_current_state, payload_decimal_member, payload_parse_failures,
-    payload_text_member, to_bronze,
+    daily_rollup, entity_current_state, payload_decimal_member, payload_members,
+    payload_parse_failures, payload_text_member, to_bronze,
 )
 from tidemark.operators.reconcile import checksum_by_group, hashed, row_differences
 from tidemark.operators.state import current_state, deleted_keys, hot_keys, key_collisions, revived_keys
@@ -380,3 +380,8 @@ def late_ingestion_by_day(spark: SparkSession, tables_dir: str, min_delay_hours:
                           ) -> DataFrame:
     """Per partition day, raw rows ingested a day or more after their event time."""
     return checks.late_ingestion(_raw(spark, tables_dir), min_delay_hours)
+
+
+def payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload members per source table and schema version, with their JSON types."""
+    return payload_members(_raw(spark, tables_dir))
