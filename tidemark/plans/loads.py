@@ -39,11 +39,18 @@ def backfill(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     base = run_dir(spark, "backfill")
     lines = read_export_lines(spark, table_path(tables_dir, "backfill_lines"))
     raw_path, dead_path = f"{base}/raw_events", f"{base}/dead_letters"
-    for _ in range(runs):
-        run_backfill(lines, raw_path, dead_path, now=now, window_seconds=window_seconds)
+    for run in range(runs):
+        result = run_backfill(lines, raw_path, dead_path, now=now, window_seconds=window_seconds)
+        _record_counters(spark, {**result.counters, "rows_written": result.rows_written, "run": run + 1},
+                         f"{base}/counters")
     return _read_raw_table(spark, raw_path)
 
 
+def _record_counters(spark: SparkSession, counters: dict, path: str) -> None:
+    """Append one run's counters as a JSON record (one small row)."""
+    spark.createDataFrame([{k: int(v) for k, v in counters.items()}]).write.mode("append").json(path)
+
+
 def backfill_replay(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """The backfill run twice into one table: the second run adds nothing."""
     return backfill(spark, tables_dir, now=now, runs=2)
@@ -88,6 +95,8 @@ def refresh(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, runs: int = 1
             if first_cutoff is not None and i == 0 else raw
         result = refresh_layers(spark, seen, f"{base}/bronze", f"{base}/silver", f"{base}/gold",
                                 now=now, state_path=f"{base}/orders_state")
+        for layer, report in result.assertions.items():
+            _assertions_table(spark, report, layer, f"{base}/assertions")
     return result.gold
 
 
