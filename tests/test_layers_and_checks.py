@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import checks
-from tidemark.operators.assertions import not_null_summary, unique_key_violations
+from tidemark.operators.assertions import assertion_summary, not_null_summary, unique_key_violations
 from tidemark.operators.layers import daily_rollup, payload_parse_failures, to_bronze
 from tidemark.schemas import RAW_EVENT
 
@@ -153,3 +153,13 @@ def test_exact_percentile_is_rank_ceil(spark):
     df = raw_rows(spark, [dict(event_id=f"{m}", ingested_at=now, event_timestamp=now - dt.timedelta(minutes=m))
                           for m in lags])
     assert checks.freshness_check(df, now, exact=True).collect()[0].p95_minutes == 19
+
+
+def test_one_pass_assertions_agree_with_separate_ones(spark, sf001):
+    from tidemark.sources.tables import read_raw_events, table_path
+    raw = read_raw_events(spark, table_path(sf001, "raw_events"))
+    cols = ["event_id", "payload_before_json", "business_key"]
+    row = assertion_summary(raw, ["event_id"], cols).first()
+    assert row.unique_violations == unique_key_violations(raw, ["event_id"]).count() > 0
+    nulls = {r.column_name: r.null_rows for r in not_null_summary(raw, cols).collect()}
+    assert {c: row[f"{c}_nulls"] for c in cols} == nulls

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_date
-from tidemark.operators.assertions import LAYER_ASSERTIONS, not_null_summary, unique_key_violations
+from tidemark.operators.assertions import LAYER_ASSERTIONS, assertion_summary
 from tidemark.operators.dedup import first_arrival
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
 from tidemark.operators.state import newest_change
@@ -56,13 +56,12 @@ def bronze_increment(raw: DataFrame, bronze: DataFrame | None, loaded_at: Column
 
 
 def assertion_report(df: DataFrame, layer: str) -> dict:
-    """Run a layer's assertions; returns violating keys and null counts (small)."""
+    """Run a layer's assertions in one pass; returns the violation count and null counts."""
     keys, required = LAYER_ASSERTIONS[layer]
-    violations = unique_key_violations(df, keys)
-    nulls = not_null_summary(df, required)
+    row = assertion_summary(df, keys, required).first()
     return {
-        "unique_violations": violations.count(),
-        "null_counts": {r["column_name"]: r["null_rows"] for r in nulls.collect()},
+        "unique_violations": row["unique_violations"],
+        "null_counts": {c: row[f"{c}_nulls"] for c in required},
     }
 
 
