@@ -1,8 +1,9 @@
-"""Structured Streaming ingest of the change stream (see :mod:`tidemark.streaming.ingest`)."""
+"""Structured Streaming: the change-stream ingest and the file-driven bronze load."""
 
+from tidemark.streaming.bronze import start_bronze_load
 from tidemark.streaming.ingest import (
     StreamIngest, drop_stream_redeliveries, ingest_stream, start_ingest, start_late_rows,
 )
 
-__all__ = ["StreamIngest", "drop_stream_redeliveries", "ingest_stream", "start_ingest",
+__all__ = ["start_bronze_load", "StreamIngest", "drop_stream_redeliveries", "ingest_stream", "start_ingest",
            "start_late_rows"]
