@@ -163,3 +163,8 @@ def test_one_pass_assertions_agree_with_separate_ones(spark, sf001):
     assert row.unique_violations == unique_key_violations(raw, ["event_id"]).count() > 0
     nulls = {r.column_name: r.null_rows for r in not_null_summary(raw, cols).collect()}
     assert {c: row[f"{c}_nulls"] for c in cols} == nulls
+
+
+def test_volume_check_on_an_empty_window_gives_one_row(spark):
+    rows = checks.row_count_check(days(spark, [5]), dt.date(2027, 1, 1)).collect()
+    assert len(rows) == 1 and rows[0].n == 0 and rows[0].avg_n is None and rows[0].failed is False
