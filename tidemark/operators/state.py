@@ -76,15 +76,16 @@ def hot_keys(events: DataFrame, top: int = 10, key: str = "business_key",
              table: str = "source_table") -> DataFrame:
     """The ``top`` keys with the most changes in each table, with their share.
 
-    A top-k report (the limit is the point): one aggregate per (table, key),
-    combined map-side, then a per-table rank over those counts. Keys holding
-    a large share are the ones that would skew a shuffle on the key.
+    A top-k report (the limit is the point). Counts per (table, key) combine
+    map-side; the rank window sits directly on them, so Spark keeps only the
+    top ``top`` per table in each partition before shuffling by table
+    (``WindowGroupLimit``), and a table never sends all its keys to one task.
+    Table totals come from a separate aggregate with one row per table.
     """
     per_key = events.groupBy(table, key).agg(F.count(F.lit(1)).alias("changes"))
-    by_table = Window.partitionBy(table)
-    ranked = per_key.select(
-        table, key, "changes",
-        (F.col("changes") / F.sum("changes").over(by_table)).alias("share"),
-        F.row_number().over(by_table.orderBy(F.desc("changes"), F.asc(key))).alias("rank"),
-    )
-    return ranked.where(F.col("rank") <= int(top))
+    totals = per_key.groupBy(table).agg(F.sum("changes").alias("_total"))
+    by_table = Window.partitionBy(table).orderBy(F.desc("changes"), F.asc(key))
+    ranked = per_key.withColumn("rank", F.row_number().over(by_table)) \
+        .where(F.col("rank") <= int(top))
+    return ranked.join(totals, table).select(
+        table, key, "changes", (F.col("changes") / F.col("_total")).alias("share"), "rank")
