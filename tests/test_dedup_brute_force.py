@@ -209,3 +209,20 @@ def test_payload_drift_matches(spark, tables):
     assert got.keys() == expected.keys()
     for k, (n, ks, share) in expected.items():
         assert got[k][0] == n and got[k][1] == ks and abs(got[k][2] - share) < 1e-12
+
+
+def test_dedup_event_id_within_matches(spark, tables):
+    per_id = defaultdict(list)
+    for env, body, arrival in envelopes(messages(tables)):
+        per_id[env["event_id"]].append((arrival, body, env))
+    expected = Counter()
+    for eid, copies in per_id.items():
+        kept = []
+        for arrival, _, env in sorted(copies, key=lambda c: (c[0], c[1])):
+            if any(0 <= (arrival - k).total_seconds() <= 600 for k in kept):
+                continue
+            kept.append(arrival)
+            expected[(eid, arrival, env["source_table"], env["business_key"], env["event_timestamp"])] += 1
+    got = Counter((r.event_id, r.arrival_ts, r.source_table, r.business_key, r.event_timestamp)
+                  for r in reports.dedup_event_id_within(spark, tables).collect())
+    assert got == expected

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_LONG = 9_223_372_036_854_775_807
@@ -104,9 +104,9 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     a stream that remembers ids for ``seconds`` does.
 
     Plan: copies at one instant collapse to one row first (map-side, keeping
-    the smallest ``tie``). A window per key then decides the common cases
-    directly: the first instant is always kept, and when the key's instants
-    span at most ``seconds`` nothing else is. Only keys whose copies chain
+    the smallest ``tie``). Each key's first and last instant (an aggregate
+    joined back) decide the common cases directly: the first instant is always
+    kept, and when the key's instants span at most ``seconds`` nothing else is. Only keys whose copies chain
     beyond the horizon -- rare -- go through a vectorised greedy pass
     (``applyInPandas``) over their distinct instants. Both branches read the
     same marked rows, so the input is decoded and shuffled once.
@@ -115,12 +115,12 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     others = [c for c in df.columns if c not in (key, arrival)]
     instants = df.groupBy(key, arrival).agg(
         F.min_by(F.struct(*[F.col(c) for c in others]), F.col(tie)).alias("_row"))
-    micros = F.unix_micros(F.col(arrival))
-    marked = instants.select(
-        key, arrival, "_row", micros.alias("_t"),
-        (F.max(micros).over(_by(key)) - F.min(micros).over(_by(key))).alias("_span"),
-        F.min(micros).over(_by(key)).alias("_first"),
-    )
+    timed = instants.withColumn("_t", F.unix_micros(F.col(arrival)))
+    # first and last instant per key by aggregate + join (not a window): adaptive
+    # execution can split a skewed join partition, so a hot key is not one task
+    spans = timed.groupBy(key).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    marked = timed.join(spans, key).select(
+        key, arrival, "_row", "_t", (F.col("_last") - F.col("_first")).alias("_span"), "_first")
     simple = marked.where((F.col("_span") <= horizon) & (F.col("_t") == F.col("_first"))) \
         .select(key, arrival, "_row.*")
     chained = marked.where(F.col("_span") > horizon).select(key, arrival, "_t", "_row.*")
@@ -133,7 +133,3 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
 
     kept_chained = chained.groupBy(key).applyInPandas(keep, schema=out_schema)
     return simple.unionByName(kept_chained)
-
-
-def _by(key: str):
-    return Window.partitionBy(key)
