@@ -1,11 +1,13 @@
 """Day-partitioned, clustered table writes and idempotent event loads.
 
-Layout: rows are range-partitioned on (partition column, cluster columns) and
-sorted within each task, so every task writes a few files each covering a
-contiguous key range of a day. A hot day is split across many tasks (unlike
-``repartition(day)``, which would send a whole day to one task), and the
+Layout: rows are range-partitioned on (partition column, cluster columns,
+split columns) and sorted within each task, so every task writes a few files
+each covering a contiguous key range of a day. A hot day is split across many
+tasks (unlike ``repartition(day)``, which would send a whole day to one task),
+and the split columns (event time, event id) let range boundaries fall inside
+one hot key, so a key carrying a tenth of a day's changes is spread too. The
 sorted files give Parquet min/max statistics that skip row groups on key
-filters -- the clustering the warehouse tables had.
+filters.
 
 Loads are idempotent: an event id already stored for its day is not written
 again, so a replayed backfill or a redelivered stream batch adds nothing.
@@ -33,11 +35,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
+#: Columns that break ties inside a cluster key when ranges are cut.
+EVENT_SPLIT_COLUMNS = ("event_timestamp", "event_id")
+
+
 def write_clustered(df: DataFrame, path: str, *, partition_col: str | None,
                     cluster_cols: Sequence[str] = (), mode: str = "append",
-                    dynamic_overwrite: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_col`` and sorted by ``cluster_cols``."""
-    order = ([partition_col] if partition_col else []) + list(cluster_cols)
+                    dynamic_overwrite: bool = False,
+                    split_cols: Sequence[str] | None = None) -> None:
+    """Write ``df`` partitioned by ``partition_col`` and sorted by ``cluster_cols``.
+
+    ``split_cols`` (default: event time and id when present) extend the range
+    key so one heavy cluster key can be cut into several tasks.
+    """
+    if split_cols is None:
+        split_cols = [c for c in EVENT_SPLIT_COLUMNS if c in df.columns and c not in cluster_cols]
+    order = ([partition_col] if partition_col else []) + list(cluster_cols) + list(split_cols)
     laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     writer = laid_out.write.mode(mode)
     if dynamic_overwrite:
