@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +81,6 @@ def first_line_per_event(df: DataFrame, key: str = "event_id",
     return first_arrival(df, key=key, arrival=order[0], tie=order[1], count_col=None)
 
 
-def _greedy_keep(instants: np.ndarray, horizon: int) -> np.ndarray:
-    """Indices kept by the redelivery rule over sorted distinct instants."""
-    kept = []
-    i = 0
-    n = len(instants)
-    while i < n:
-        kept.append(i)
-        i = int(np.searchsorted(instants, instants[i] + horizon, side="right"))
-    return np.asarray(kept, dtype=np.int64)
-
-
 def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "event_id",
                              arrival: str = "arrival_ts", tie: str = "value") -> DataFrame:
     """Drop copies arriving within ``seconds`` of a kept copy of the same ``key``.
@@ -107,9 +94,9 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     the smallest ``tie``). A window per key then decides the common cases
     directly: the first instant is always kept, and when the key's instants
     span at most ``seconds`` nothing else is. Only keys whose copies chain
-    beyond the horizon -- rare -- go through a vectorised greedy pass
-    (``applyInPandas``) over their distinct instants. Both branches read the
-    same marked rows, so the input is decoded and shuffled once.
+    beyond the horizon -- rare -- are folded in time order with the
+    ``aggregate`` higher-order function. Both branches read the same marked
+    rows, so the input is decoded and shuffled once.
     """
     horizon = int(seconds) * 1_000_000
     others = [c for c in df.columns if c not in (key, arrival)]
@@ -123,15 +110,20 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     )
     simple = marked.where((F.col("_span") <= horizon) & (F.col("_t") == F.col("_first"))) \
         .select(key, arrival, "_row.*")
-    chained = marked.where(F.col("_span") > horizon).select(key, arrival, "_t", "_row.*")
-    out_schema = chained.drop("_t").schema
-
-    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="stable")
-        idx = _greedy_keep(pdf["_t"].to_numpy(dtype=np.int64), horizon)
-        return pdf.iloc[idx].drop(columns="_t")
-
-    kept_chained = chained.groupBy(key).applyInPandas(keep, schema=out_schema)
+    # chained keys (rare): their copies in time order, folded by the greedy rule
+    copies = marked.where(F.col("_span") > horizon) \
+        .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_t", arrival, "_row"))).alias("_copies"))
+    start = F.struct(F.lit(None).cast("bigint").alias("last"),
+                     F.filter("_copies", lambda c: F.lit(False)).alias("kept"))
+
+    def step(acc, copy):
+        fresh = acc["last"].isNull() | (copy["_t"] - acc["last"] > F.lit(horizon))
+        return F.when(fresh, F.struct(copy["_t"].alias("last"),
+                                      F.array_append(acc["kept"], copy).alias("kept"))).otherwise(acc)
+
+    kept = F.aggregate("_copies", start, step, lambda acc: acc["kept"])
+    kept_chained = copies.select(key, F.explode(kept).alias("_c")) \
+        .select(key, F.col(f"_c.{arrival}").alias(arrival), "_c._row.*")
     return simple.unionByName(kept_chained)
 
 
