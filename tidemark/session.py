@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every tidemark job relies on: UTC session time, adaptive execution
-#: (partition coalescing and skew-join splitting), Arrow for pandas steps, and
+#: (partition coalescing and skew-join splitting), Arrow for pandas conversions, and
 #: no whole-stage code larger than the JIT compiles (the decode projection is
 #: wide; past 8000 bytes of bytecode a method would run interpreted).
 DEFAULT_CONF = {
