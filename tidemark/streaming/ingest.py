@@ -175,10 +175,12 @@ def start_late_rows(spark: SparkSession, source_path: str, output_path: str,
                     ) -> StreamingQuery:
     """Event-time windowed dedup with a watermark on ``event_timestamp``.
 
-    Rows whose event time is behind the watermark are dropped by the
+    Rows whose window ended before the watermark are dropped by the
     aggregation and counted in the query progress
-    (``stateOperators[].numRowsDroppedByWatermark``). Winners are written as
-    Parquet with ``window_start``.
+    (``stateOperators[].numRowsDroppedByWatermark``). A micro-batch judges
+    lateness against the watermark of the batch before it, so a row is
+    dropped once it arrives two batches after the watermark passed it.
+    Winners are written as Parquet with ``window_start``.
     """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
