@@ -68,19 +68,30 @@ def entity_current_state(raw: DataFrame, table: str, loaded_at: Column | None =
     )
 
 
+def text_member(doc: Column, name: str) -> Column:
+    """A member of a parsed payload read as a warehouse ``json_value`` would: scalar text or null."""
+    return scalar_text(field(doc, name))
+
+
 def payload_text_member(payload: Column, name: str) -> Column:
-    """A payload member read as a warehouse ``json_value`` would: scalar text or null."""
-    return scalar_text(field(F.try_parse_json(payload), name))
+    """:func:`text_member` of payload JSON text."""
+    return text_member(F.try_parse_json(payload), name)
 
 
 def payload_decimal_member(payload: Column, name: str, type_: str = "decimal(38,9)",
                            strict: bool = True) -> Column:
-    """A payload member as a decimal: a number or numeric text.
+    """:func:`decimal_member` of payload JSON text."""
+    return decimal_member(F.try_parse_json(payload), name, type_, strict)
+
+
+def decimal_member(doc: Column, name: str, type_: str = "decimal(38,9)",
+                   strict: bool = True) -> Column:
+    """A member of a parsed payload as a decimal: a number or numeric text.
 
     Missing, null, objects and arrays give null. With ``strict``, any other
     text (or a boolean) fails the job, as a warehouse cast would.
     """
-    value = field(F.try_parse_json(payload), name)
+    value = field(doc, name)
     kind = json_kind(value)
     text = F.try_variant_get(value, "$", "string")
     number = F.when(kind == "number", F.try_variant_get(value, "$", type_)) \
@@ -103,10 +114,11 @@ def daily_rollup(current: DataFrame, *, date_col: str = "effective_at", payload_
     group forms its own row.
     """
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-    rows = current.select(
+    parsed = current.select(F.col(date_col), F.try_parse_json(F.col(payload_col)).alias("_doc"))
+    rows = parsed.select(
         utc_date(F.col(date_col)).alias("order_date"),
-        payload_text_member(F.col(payload_col), group_member).alias("region"),
-        payload_decimal_member(F.col(payload_col), measure_member).alias("_amount"),
+        text_member(F.col("_doc"), group_member).alias("region"),
+        decimal_member(F.col("_doc"), measure_member).alias("_amount"),
     )
     out = rows.groupBy("order_date", "region").agg(
         F.count(F.lit(1)).alias("order_count"),

@@ -20,8 +20,8 @@ from tidemark.operators.dedup import (
     last_write_wins,
 )
 from tidemark.operators.layers import (
-    daily_rollup, entity_current_state, payload_decimal_member, payload_members,
-    payload_parse_failures, payload_text_member, to_bronze,
+    daily_rollup, decimal_member, entity_current_state, payload_members, payload_parse_failures,
+    text_member, to_bronze,
 )
 from tidemark.operators.reconcile import checksum_by_group, hashed, row_differences
 from tidemark.operators.state import current_state, deleted_keys, hot_keys, key_collisions, revived_keys
@@ -317,14 +317,15 @@ def load_validation_alerts(spark: SparkSession, tables_dir: str, now="2026-03-21
 # -- reconciliation ---------------------------------------------------------------
 
 def _order_target(spark, tables_dir):
-    live = orders_current(spark, tables_dir)
-    payload = F.col("payload")
+    live = orders_current(spark, tables_dir) \
+        .select("business_key", F.try_parse_json("payload").alias("_doc"))
+    doc = F.col("_doc")
     return live.select(
         F.col("business_key").alias("order_id"),
-        payload_text_member(payload, "region").alias("region"),
-        F.round(payload_decimal_member(payload, "amount", "decimal(38,9)", strict=False), 2)
+        text_member(doc, "region").alias("region"),
+        F.round(decimal_member(doc, "amount", "decimal(38,9)", strict=False), 2)
          .cast("decimal(18,2)").alias("amount"),
-        payload_text_member(payload, "status").alias("status"),
+        text_member(doc, "status").alias("status"),
     )
 
 
@@ -345,12 +346,13 @@ def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and checksums of current customers against the source, per region."""
     src = read_source_customers(spark, table_path(tables_dir, "source_customers"))
-    tgt = customers_current(spark, tables_dir)
-    p = F.col("payload")
+    tgt = customers_current(spark, tables_dir) \
+        .select("business_key", F.try_parse_json("payload").alias("_doc"))
+    doc = F.col("_doc")
     return checksum_by_group(
         hashed(src, F.col("region"), F.col("customer_id").cast("string"), F.col("email"), F.col("tier")),
-        hashed(tgt, payload_text_member(p, "region"), F.col("business_key"),
-               payload_text_member(p, "email"), payload_text_member(p, "tier")))
+        hashed(tgt, text_member(doc, "region"), F.col("business_key"),
+               text_member(doc, "email"), text_member(doc, "tier")))
 
 
 def reconcile_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
