@@ -9,7 +9,7 @@ from tidemark.plans import reports
 def _fingerprint(df):
     cols = [F.unix_micros(F.col(f.name)).cast("string") if f.dataType.simpleString() == "timestamp"
             else F.col(f.name).cast("string") for f in df.schema.fields]
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted(tuple("\0" if v is None else v for v in r) for r in df.select(*cols).collect())
 
 
 @pytest.mark.parametrize("report", [reports.orders_daily, reports.row_count_backtest,
