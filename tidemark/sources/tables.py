@@ -30,10 +30,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     decoded by one task. Inputs with enough splits (any large table) pass
     through untouched, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) plan splits server-side; leave as is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
