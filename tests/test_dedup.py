@@ -4,7 +4,6 @@ Events below are made up for the tests.
 """
 
 import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -125,6 +124,6 @@ def test_within_matches_brute_force(spark, groups):
     rows, expected = [], []
     for i, offsets in enumerate(groups):
         times = [base + dt.timedelta(seconds=o) for o in offsets]
-        rows += [(f"e{i}", t, bytes([random.randint(0, 9)])) for t in times]
+        rows += [(f"e{i}", t, bytes([j % 10])) for j, t in enumerate(times)]
         expected += [(f"e{i}", t) for t in brute_force_within(set(times), 600)]
     assert _within(spark, rows) == sorted(expected)
