@@ -88,3 +88,19 @@ def test_incremental_silver_state_equals_full_rebuild(spark, sf001):
     direct = reports.orders_daily(spark, sf001).drop("gold_loaded_at")
     staged = loads.refresh(spark, sf001, runs=2, first_cutoff="2026-03-16 00:00:00").drop("gold_loaded_at")
     assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
+
+
+def test_rebuilding_the_same_days_twice_changes_nothing(spark, sf001):
+    from tidemark.sinks.events import rebuild_days, write_clustered
+    base = run_dir(spark, "test-rebuild-twice")
+    raw = read_raw_events(spark, table_path(sf001, "raw_events"))
+    write_clustered(raw, f"{base}/raw", partition_col="partition_date",
+                    cluster_cols=("source_table", "business_key"))
+    days = [dt.date(2026, 3, 20), dt.date(2026, 3, 21)]
+    rebuild_days(spark, f"{base}/raw", days, f"{base}/staging-1", schema=RAW_EVENT)
+    once = sorted(map(tuple, _raw(spark, f"{base}/raw").collect()), key=repr)
+    rebuild_days(spark, f"{base}/raw", days, f"{base}/staging-2", schema=RAW_EVENT)
+    twice = sorted(map(tuple, _raw(spark, f"{base}/raw").collect()), key=repr)
+    assert once == twice
+    rebuilt = _raw(spark, f"{base}/raw").where(F.col("partition_date").isin(days))
+    assert rebuilt.count() == rebuilt.select("event_id").distinct().count()
