@@ -61,6 +61,8 @@ def backfill_events(lines: DataFrame, *, now=None, keys: Sequence[str] = DEFAULT
 
 @dataclass
 class BackfillResult:
+    """What a backfill run wrote and its ingest counters."""
+
     rows_written: int
     counters: dict
 

@@ -67,6 +67,8 @@ def assertion_report(df: DataFrame, layer: str) -> dict:
 
 @dataclass
 class RefreshResult:
+    """The gold table after a refresh, the bronze rows appended and the assertion results."""
+
     gold: DataFrame
     bronze_appended: int
     assertions: dict = field(default_factory=dict)

@@ -240,14 +240,17 @@ def assert_unique_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assert_not_null_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of bronze's required columns."""
     return not_null_assertion(spark, tables_dir, "bronze")
 
 
 def assert_not_null_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of silver's required columns."""
     return not_null_assertion(spark, tables_dir, "silver")
 
 
 def assert_not_null_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of gold's required columns."""
     return not_null_assertion(spark, tables_dir, "gold")
 
 
@@ -255,48 +258,58 @@ def assert_not_null_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_count_check(spark: SparkSession, tables_dir: str, target_date="2026-03-20",
                     threshold: float = checks.ROW_COUNT_THRESHOLD) -> DataFrame:
+    """Daily volume check for one target day against its seven-day baseline."""
     return checks.row_count_check(_raw(spark, tables_dir), target_date, threshold)
 
 
 def row_count_backtest(spark: SparkSession, tables_dir: str,
                        threshold: float = checks.ROW_COUNT_THRESHOLD) -> DataFrame:
+    """The daily volume check for every day of the raw table's history."""
     return checks.row_count_backtest(_raw(spark, tables_dir), threshold)
 
 
 def table_count_check(spark: SparkSession, tables_dir: str, target_date="2026-03-25",
                       threshold: float = checks.TABLE_COUNT_THRESHOLD) -> DataFrame:
+    """Per-source-table volume check for one target day (40% tolerance)."""
     return checks.row_count_check(_raw(spark, tables_dir), target_date, threshold, by="source_table")
 
 
 def table_count_backtest(spark: SparkSession, tables_dir: str,
                          threshold: float = checks.TABLE_COUNT_THRESHOLD) -> DataFrame:
+    """The per-table volume check for every day of the history."""
     return checks.row_count_backtest(_raw(spark, tables_dir), threshold, by="source_table")
 
 
 def duplicate_check(spark: SparkSession, tables_dir: str, target_date="2026-03-20") -> DataFrame:
+    """Number of event ids seen more than once on the target day."""
     return checks.duplicate_check(_raw(spark, tables_dir), target_date)
 
 
 def duplicate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate check for every day of the history."""
     return checks.duplicate_backtest(_raw(spark, tables_dir))
 
 
 def freshness_check(spark: SparkSession, tables_dir: str, now="2026-03-14 06:00:00",
                     threshold: int = checks.FRESHNESS_MINUTES, exact: bool = False) -> DataFrame:
+    """Approximate (or exact) p95 ingestion lag over the hour up to ``now``."""
     return checks.freshness_check(_raw(spark, tables_dir), now, threshold, exact=exact)
 
 
 def freshness_check_exact(spark: SparkSession, tables_dir: str, now="2026-03-14 06:00:00",
                           threshold: int = checks.FRESHNESS_MINUTES) -> DataFrame:
+    """Exact p95 ingestion lag over the hour up to ``now``."""
     return checks.freshness_check(_raw(spark, tables_dir), now, threshold, exact=True)
 
 
 def freshness_by_hour(spark: SparkSession, tables_dir: str,
                       threshold: int = checks.FRESHNESS_MINUTES) -> DataFrame:
+    """Rows, exact p95 and maximum ingestion lag per UTC hour of ingestion."""
     return checks.freshness_history(_raw(spark, tables_dir), threshold)
 
 
 def partition_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows stored under a day other than their event's UTC date."""
     return checks.partition_date_mismatch(_raw(spark, tables_dir))
 
 

@@ -20,6 +20,7 @@ from tidemark.operators.checks import (
 
 
 def utc_instant(value) -> dt.datetime:
+    """A datetime or ISO text as an aware UTC instant (naive means UTC)."""
     out = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
     return out if out.tzinfo else out.replace(tzinfo=dt.timezone.utc)
 

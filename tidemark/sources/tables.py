@@ -17,6 +17,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet table, with a declared schema when given (no inference pass)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -74,8 +75,10 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_source_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The source snapshot of the orders table."""
     return read_table(spark, path, SOURCE_ORDERS)
 
 
 def read_source_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The source snapshot of the customers table."""
     return read_table(spark, path, SOURCE_CUSTOMERS)

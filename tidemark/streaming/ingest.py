@@ -83,6 +83,8 @@ def ingest_stream(messages: DataFrame, *, keys: Sequence[str] = DEFAULT_KEYS,
 
 @dataclass
 class StreamIngest:
+    """Handles of the two running ingest queries: events and dead letters."""
+
     events: StreamingQuery
     dead_letters: StreamingQuery
 
