@@ -1,17 +1,19 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
+from tidemark.functions.checksums import checksum_sum, row_hash
 from tidemark.functions.json import (
-    json_kind, parse_json_document, parse_json_value, scalar_text, field,
+    field, is_complete_document, json_kind, kind_of_json_text, parse_json_document,
+    parse_json_value, scalar_text, unwrap_json_document, wrap_json_document,
 )
-from tidemark.functions.text import strip_unicode_space, UNICODE_SPACE_CLASS
+from tidemark.functions.text import UNICODE_SPACE_CHARS, UNICODE_SPACE_CLASS, strip_unicode_space
 from tidemark.functions.timestamps import (
-    parse_timestamp_field, utc_date, utc_hour, whole_minutes_between, day_start,
+    day_start, parse_timestamp_field, utc_date, utc_hour, wall_clock_as_utc, whole_minutes_between,
 )
-from tidemark.functions.checksums import row_hash, checksum_sum
 
 __all__ = [
-    "json_kind", "parse_json_document", "parse_json_value", "scalar_text", "field",
-    "strip_unicode_space", "UNICODE_SPACE_CLASS",
-    "parse_timestamp_field", "utc_date", "utc_hour", "whole_minutes_between", "day_start",
-    "row_hash", "checksum_sum",
+    "field", "is_complete_document", "json_kind", "kind_of_json_text", "parse_json_document",
+    "parse_json_value", "scalar_text", "unwrap_json_document", "wrap_json_document",
+    "UNICODE_SPACE_CHARS", "UNICODE_SPACE_CLASS", "strip_unicode_space",
+    "day_start", "parse_timestamp_field", "utc_date", "utc_hour", "wall_clock_as_utc",
+    "whole_minutes_between", "row_hash", "checksum_sum",
 ]
