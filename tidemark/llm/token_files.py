@@ -26,6 +26,8 @@ from tidemark.llm.texts import pieces
 
 #: Words whose ids a Python worker remembers.
 MEMORY = 500_000
+#: Marks that often close a word; an apostrophe may start a contraction and is none of them.
+_MARKS = ".,;:!?|*#%&$"
 
 
 class WordEncoder:
@@ -44,34 +46,47 @@ class WordEncoder:
         for token, i in self.tokenizer.get_vocab().items():
             self.starts_word[i] = token.startswith("Ġ")
         self.known: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type)
+    def _whole(self, *texts: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array([i for one in found for i in one.ids], self.type)
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > MEMORY:
-            self.known.clear()
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that follow a space; None for those whose ids depend on what comes next.
+
+        A run of marks after letters is a token run of its own, so ``word.`` is learnt as ``word`` and ``.``.
+        """
         self.known.update((w, None) for w in words if not w or w[-1].isspace())
-        plain = [w for w in words if w and not w[-1].isspace()]
-        if plain:
-            ids = self._whole(" " + " ".join(plain))
-            starts = np.flatnonzero(self.starts_word[ids]).tolist() + [len(ids)]
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, starts[1:]))
+        parts = {w: (base, w[len(base):]) if (base := w.rstrip(_MARKS)).isalpha() else (w, "")
+                 for w in words if w and not w[-1].isspace()}
+        plain = list({base for base, _ in parts.values()}.difference(self.known))
+        ids = self._whole(*(" " + " ".join(plain[i:i + 50]) for i in range(0, len(plain), 50)))
+        starts = np.flatnonzero(self.starts_word[ids]).tolist() + [len(ids)]
+        self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, starts[1:]))
+        for word, (base, marks) in parts.items():
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._whole(marks).tobytes()
+                self.known[word] = self.known[base] + self.marks[marks]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens around it."""
+        if len(self.known) > MEMORY:
+            self.known.clear()
+            self.marks.clear()
         split = [t.split(" ") for t in texts]
-        fresh = set().union(*(words[1:] for words in split)).difference(self.known)
-        if len(self.known) + len(fresh) > MEMORY:
-            fresh = set().union(*(words[1:] for words in split))
-        if fresh:
-            self._learn(list(fresh))
+        self._learn({w for words in split for w in words if w not in self.known})
         for text, (first, *rest) in zip(texts, split):
-            found = [self.known[w] for w in rest]
-            if None in found or first[-1:].isspace() or not first:
+            try:
+                found = b"".join(map(self.known.__getitem__, rest))
+            except TypeError:
+                yield self._whole(text)
+                continue
+            if not first or first[-1].isspace():
                 yield self._whole(text)
             else:
-                yield np.concatenate([self._whole(first), np.frombuffer(b"".join(found), self.type)])
+                yield np.concatenate([self._whole(first), np.frombuffer(found, self.type)])
 
 
 @lru_cache(maxsize=2)
