@@ -27,7 +27,7 @@ SPACE = "▁"
 #: A text on which normalisers that change characters show themselves.
 _PROBE = "ﬁ ½ é  x　 "
 #: Spellings and neighbour pairs that a Python worker remembers.
-MEMORY = 500_000
+MEMORY = 400_000
 
 
 class PieceTransducer:
@@ -42,6 +42,7 @@ class PieceTransducer:
         self.numbers = {self.spelling[i]: i for i in usual}
         self.order = {self.spelling[i]: -model.get_score(i) for i in usual}
         self.beginnings = {p[:n] for p in self.numbers for n in range(2, len(p))}
+        self.pairs = {p[n:n + 2] for p in self.numbers for n in range(len(p) - 1)}
         self.written = [b"" if hidden[i] else bytes([i - self.bytes_from]) if model.is_byte(i)
                         else p.replace(SPACE, " ").encode() for i, p in enumerate(self.spelling)]
         normaliser = sentencepiece.SentencePieceNormalizer(model_file=model_file)
@@ -49,6 +50,7 @@ class PieceTransducer:
                           else normaliser.normalize)
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.spelt: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short spelling."""
@@ -66,40 +68,54 @@ class PieceTransducer:
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether an arc may lead from one piece to the next."""
-        if (found := self.neighbours.get((left, right))) is None:
-            if len(self.neighbours) >= MEMORY:
-                self.neighbours.clear()
-            found = self.neighbours[left, right] = self._merged(left + right) == [left, right]
+        if len(self.neighbours) >= MEMORY:
+            self.neighbours.clear()
+        found = self.neighbours[left, right] = self._merged(left + right) == [left, right]
         return found
 
     def shortest_path(self, text: str) -> list[str]:
         """Cheapest spelling of ``text`` by pieces; a character without a piece stands for itself."""
-        cost, last = [0.0] + [inf] * len(text), [""] * (len(text) + 1)
-        for start in range(len(text)):
-            for end in range(start + 1, len(text) + 1):
+        size, numbers, beginnings, neighbours = len(text), self.numbers, self.beginnings, self.neighbours
+        cost, last = [0.0] + [inf] * size, [""] * (size + 1)
+        for start in range(size):
+            for end in range(start + 1, size + 1):
                 piece = text[start:end]
-                if piece in self.numbers:
+                if piece in numbers:
                     arc = 0.0
                 elif end - start == 1:
                     arc = float(len(piece.encode("utf-8", "replace")))
-                elif piece in self.beginnings:
+                elif piece in beginnings:
                     continue
                 else:
                     break
-                if cost[start] + arc < cost[end] and (not start or self._fit(last[start], piece)):
-                    cost[end], last[end] = cost[start] + arc, piece
+                if cost[start] + arc < cost[end]:
+                    fit = not start or neighbours.get((last[start], piece))
+                    if fit or fit is None and self._fit(last[start], piece):
+                        cost[end], last[end] = cost[start] + arc, piece
         path, end = [], len(text)
         while end:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """Cut where two characters stand side by side in no piece, so that no path depends on both sides."""
+        start = 0
+        for i in range(1, len(text)):
+            if text[i - 1:i + 1] not in self.pairs:
+                yield text[start:i]
+                start = i
+        yield text[start:]
+
     def _spell(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(text):
-            number = self.numbers.get(piece)
-            ids += [number] if number is not None else [self.bytes_from + b for b in piece.encode("utf-8", "replace")]
-        return np.array(ids, np.int32).tobytes()
+        """Ids of one stretch, remembered."""
+        if (found := self.spelt.get(text)) is None:
+            ids: list[int] = []
+            for piece in self.shortest_path(text):
+                number = self.numbers.get(piece)
+                ids += [number] if number is not None else [self.bytes_from + b for b in piece.encode("utf-8", "replace")]
+            found = self.spelt[text] = np.array(ids, np.int32).tobytes()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text. No piece runs on past a word's end, so words are spelled once and remembered."""
@@ -112,8 +128,9 @@ class PieceTransducer:
             words = [w[1:] for w in re.findall(" +[^ ]*", " " + " ".join(words))]
         if len(self.known) >= MEMORY:
             self.known.clear()
+            self.spelt.clear()
         for word in {w for w in words if w not in self.known}:
-            self.known[word] = self._spell(SPACE + word.replace(" ", SPACE))
+            self.known[word] = b"".join(map(self._spell, self._stretches(SPACE + word.replace(" ", SPACE))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids) -> str:
