@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import WordTable, letter_words, pieces
@@ -86,15 +86,14 @@ def _log_frequencies(counts: list[Counter], most: int) -> dict:
 
 
 def fit(docs: DataFrame, max_rows: int = 1000) -> LanguageModel:
-    """Model from at most ``max_rows`` texts of each language of ``docs(doc_id, text, lang)``.
+    """Model from about ``max_rows`` texts of each language of ``docs(doc_id, text, lang)``, or all of fewer.
 
-    The choice is a fixed pseudo-random one by doc_id. Rows without a language are left out.
+    A text's doc_id decides by its hash whether it is in the sample. Rows without a language are left out.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.where("lang is not null").select("doc_id", "lang").withColumn("rank", rank).where(
-        F.col("rank") <= max_rows).select("doc_id").distinct()
-    sample = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang").join(
-        F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+    known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    shares = known.groupBy("lang").agg((F.lit(max_rows) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    sample = known.join(shares, "lang").where(place < F.col("share")).orderBy("doc_id").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

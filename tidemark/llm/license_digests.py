@@ -36,7 +36,8 @@ def _whole(lines: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)`` of the licences and notices in the ``licences`` folder of this package."""
     files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
-    return spark.createDataFrame([(f.stem, f.read_text("utf-8")) for f in files], "licence string, text string")
+    rows = F.array(*(F.struct(F.lit(f.stem).alias("licence"), F.lit(f.read_text("utf-8")).alias("text")) for f in files))
+    return spark.range(1).select(F.inline(rows))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
