@@ -4,23 +4,25 @@
 leading byte-order mark, but it stops at the end of the first value and
 ignores anything after it. To demand that a body is exactly one JSON value
 (white space around it allowed), the text is wrapped as the first element of
-a two-element array whose second element is a fixed marker; the body is
-accepted only when the wrapped text parses to exactly ``[body, marker]``.
+a two-element array whose second element is a marker; the body is accepted
+only when the wrapped text parses to exactly ``[body, marker]``. The marker is
+drawn anew in every session, so no body can hold it and close the array itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Second element of the wrapping array; a body must end before it.
-_END_MARKER = "\u0001tidemark:end-of-body\u0001"
-_END_MARKER_JSON = '"\\u0001tidemark:end-of-body\\u0001"'
+_END_MARKER = uuid.uuid4().hex
 
 
 def wrap_json_document(text: Column) -> Column:
     """Parse ``text`` as the first element of ``[text, marker]`` (see module doc)."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
 
 def is_complete_document(wrapped: Column) -> Column:

@@ -15,9 +15,9 @@ from tidemark.functions.json import json_kind
 #: and fraction, optional ``Z`` or numeric offset.
 ISO_DATETIME = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 #: Epoch numbers above this are milliseconds, below it seconds.
 EPOCH_MILLIS_ABOVE = 2e10
@@ -28,8 +28,8 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def _from_epoch(number: Column) -> Column:
     """Epoch seconds (or milliseconds above 2e10) as a decimal -> timestamp."""
-    micros = F.when(F.abs(number) > F.lit(EPOCH_MILLIS_ABOVE), number * F.lit(1000)) \
-        .otherwise(number * F.lit(1_000_000))
+    micros = F.when(F.abs(number) > F.lit(EPOCH_MILLIS_ABOVE), F.try_multiply(number, F.lit(1000))) \
+        .otherwise(F.try_multiply(number, F.lit(1_000_000)))
     return F.timestamp_micros(micros.try_cast("decimal(38,0)").try_cast("bigint"))
 
 

@@ -57,7 +57,7 @@ def _integer_member(value: Column, kind: Column) -> Column:
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when((kind == "number") & (number == F.floor(number)), number.try_cast("bigint"))
-        .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     )
 
 

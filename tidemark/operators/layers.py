@@ -73,17 +73,6 @@ def text_member(doc: Column, name: str) -> Column:
     return scalar_text(field(doc, name))
 
 
-def payload_text_member(payload: Column, name: str) -> Column:
-    """:func:`text_member` of payload JSON text."""
-    return text_member(F.try_parse_json(payload), name)
-
-
-def payload_decimal_member(payload: Column, name: str, type_: str = "decimal(38,9)",
-                           strict: bool = True) -> Column:
-    """:func:`decimal_member` of payload JSON text."""
-    return decimal_member(F.try_parse_json(payload), name, type_, strict)
-
-
 def decimal_member(doc: Column, name: str, type_: str = "decimal(38,9)",
                    strict: bool = True) -> Column:
     """A member of a parsed payload as a decimal: a number or numeric text.
@@ -143,7 +132,7 @@ def payload_members(raw: DataFrame, payload_col: str = "payload_json",
     ``kinds`` (sorted) and ``share`` of the group's parsed payloads. Text that
     is not a JSON object contributes no members.
     """
-    members = F.try_variant_get(F.try_parse_json(F.col(payload_col)), "$", "map<string,variant>")
+    members = F.try_variant_get(parse_json_document(F.col(payload_col)), "$", "map<string,variant>")
     groups = raw.groupBy(*by).agg(F.count_if(members.isNotNull()).alias("_objects"))
     exploded = raw.select(*by, F.explode(members).alias("member", "_value"))
     per_member = exploded.groupBy(*by, "member").agg(

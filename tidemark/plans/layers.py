@@ -18,6 +18,8 @@ merges only the rows bronze just received into it. Last-write-wins is a max,
 so the merge gives exactly the full recomputation (a kept tombstone stops a
 late, older insert from reviving a deleted key), while the work per refresh
 scales with the number of keys and new rows instead of the whole history.
+Beside the state lies the number of bronze rows it covers. A run that died after
+its bronze append leaves the two apart, and the next run rebuilds the state from bronze.
 """
 
 from __future__ import annotations
@@ -77,14 +79,20 @@ class RefreshResult:
 _STATE_COLUMNS = ("business_key", "event_id", "operation", "event_timestamp", "payload")
 
 
+def _rows_covered(spark: SparkSession, state_path: str) -> int | None:
+    """Bronze rows that the stored state accounts for, or None without a finished state."""
+    path = f"{state_path}_coverage"
+    return spark.read.parquet(path).first()[0] if table_exists(spark, path) else None
+
+
 def merged_state(spark: SparkSession, state_path: str, increment: DataFrame, bronze: DataFrame,
-                 entity: str) -> DataFrame:
+                 entity: str, complete: bool = True) -> DataFrame:
     """Newest change per key (deletes kept) after this run, checkpointed.
 
-    From the stored state plus this run's bronze rows when a state exists,
-    else from all of bronze.
+    From the stored state plus this run's bronze rows when a state exists and is
+    ``complete`` (covers every earlier bronze row), else from all of bronze.
     """
-    if table_exists(spark, state_path):
+    if complete and table_exists(spark, state_path):
         previous = spark.read.parquet(state_path).select(*_STATE_COLUMNS)
         new_rows = increment.where(F.col("source_table") == F.lit(entity)).select(*_STATE_COLUMNS)
         source = previous.unionByName(new_rows)
@@ -95,11 +103,9 @@ def merged_state(spark: SparkSession, state_path: str, increment: DataFrame, bro
                          carry=("event_id", "operation", "event_timestamp", "payload")).checkpoint()
 
 
-def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_path: str,
-                   gold_path: str, *, now=None, strategy: str = "anti_join",
-                   entity: str = "orders", state_path: str | None = None) -> RefreshResult:
-    """Load bronze from ``raw``, rebuild silver and gold, assert after each layer."""
-    loaded_at = as_instant(now) if now is not None else F.current_timestamp()
+def load_bronze(spark: SparkSession, raw: DataFrame, bronze_path: str, loaded_at: Column,
+                strategy: str = "anti_join") -> tuple[DataFrame, int]:
+    """Append to bronze what it lacks of ``raw``; returns those rows and their number."""
     existing = spark.read.schema(BRONZE_EVENT).parquet(bronze_path) \
         if table_exists(spark, bronze_path) else None
     increment = bronze_increment(raw.select(*RAW_EVENT_COLUMNS), existing, loaded_at, strategy) \
@@ -109,22 +115,35 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver
         write_clustered(increment, bronze_path, partition_col="partition_date",
                         cluster_cols=("source_table", "business_key"))
         increment = spark.read.schema(BRONZE_EVENT).parquet(bronze_path).select(*BRONZE_COLUMNS)
-        appended = increment.count()
-    else:
-        # the increment is defined by bronze before this append: materialise it first
-        increment = increment.checkpoint()
-        appended = increment.count()
-        if appended:
-            write_clustered(increment, bronze_path, partition_col="partition_date",
-                            cluster_cols=("source_table", "business_key"))
+        return increment, increment.count()
+    # the increment is defined by bronze before this append: materialise it first
+    increment = increment.checkpoint()
+    appended = increment.count()
+    if appended:
+        write_clustered(increment, bronze_path, partition_col="partition_date",
+                        cluster_cols=("source_table", "business_key"))
+    return increment, appended
+
+
+def refresh_layers(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_path: str,
+                   gold_path: str, *, now=None, strategy: str = "anti_join",
+                   entity: str = "orders", state_path: str | None = None) -> RefreshResult:
+    """Load bronze from ``raw``, rebuild silver and gold, assert after each layer."""
+    loaded_at = as_instant(now) if now is not None else F.current_timestamp()
+    increment, appended = load_bronze(spark, raw, bronze_path, loaded_at, strategy)
     bronze = spark.read.schema(BRONZE_EVENT).parquet(bronze_path).select(*BRONZE_COLUMNS) \
         if table_exists(spark, bronze_path) else increment
     report = {"bronze": assertion_report(bronze, "bronze")}
 
     if state_path:
-        state = merged_state(spark, state_path, increment, bronze, entity)
-        write_clustered(state, state_path, partition_col=None, cluster_cols=("business_key",),
-                        mode="overwrite")
+        total = bronze.count()
+        complete = _rows_covered(spark, state_path) == total - appended
+        state = merged_state(spark, state_path, increment, bronze, entity, complete)
+        if appended or not complete:
+            write_clustered(state, state_path, partition_col=None, cluster_cols=("business_key",),
+                            mode="overwrite")
+            spark.range(1).select(F.lit(total).cast("bigint").alias("bronze_rows")) \
+                .write.mode("overwrite").parquet(f"{state_path}_coverage")
         silver = state.where(F.col("operation") != "delete").select(
             "business_key", "operation", F.col("event_timestamp").alias("effective_at"),
             "payload", loaded_at.alias("silver_loaded_at"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import utc_date
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, run_backfill
-from tidemark.plans.layers import assertion_report, bronze_increment, refresh_layers
+from tidemark.plans.layers import assertion_report, bronze_increment, load_bronze, refresh_layers
 from tidemark.plans.reports import DEFAULT_NOW
 from tidemark.plans.validation import default_target_date, utc_instant, validation_report, validation_scope
 from tidemark.schemas import (
@@ -100,6 +100,18 @@ def refresh(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, runs: int = 1
     return result.gold
 
 
+def refresh_after_interruption(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
+                               first_cutoff="2026-03-16 00:00:00") -> DataFrame:
+    """Gold after a refresh, one that ended right after its bronze append, and a complete one."""
+    base = run_dir(spark, "refresh-interrupted")
+    raw = read_raw_events(spark, table_path(tables_dir, "raw_events"))
+    paths = (f"{base}/bronze", f"{base}/silver", f"{base}/gold")
+    early = raw.where(F.col("ingested_at") < as_instant(first_cutoff))
+    refresh_layers(spark, early, *paths, now=now, state_path=f"{base}/orders_state")
+    load_bronze(spark, raw, paths[0], as_instant(now))
+    return refresh_layers(spark, raw, *paths, now=now, state_path=f"{base}/orders_state").gold
+
+
 def _two_bronze_runs(spark: SparkSession, tables_dir: str, cutoff, now, strategy: str) -> DataFrame:
     base = run_dir(spark, f"bronze-{strategy.replace('_', '-')}")
     raw = read_raw_events(spark, table_path(tables_dir, "raw_events")).select(*RAW_EVENT_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import parse_json_document, parse_json_value
 from tidemark.functions.timestamps import wall_clock_as_utc
 from tidemark.operators import checks
 from tidemark.operators.assertions import LAYER_ASSERTIONS, not_null_summary, unique_key_violations
@@ -19,19 +20,20 @@ from tidemark.operators.dedup import (
     drop_redeliveries_within, epoch_window_start, first_arrival, first_line_per_event,
     last_write_wins,
 )
+from tidemark.operators.history import versions
 from tidemark.operators.layers import (
     daily_rollup, decimal_member, entity_current_state, payload_members, payload_parse_failures,
     text_member, to_bronze,
 )
 from tidemark.operators.reconcile import checksum_by_group, hashed, row_differences
 from tidemark.operators.state import current_state, deleted_keys, hot_keys, key_collisions, revived_keys
-from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant
+from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, dedup_lines
 from tidemark.plans.layers import EPOCH
 from tidemark.plans.validation import validation_report
 from tidemark.schemas import ENVELOPE_COLUMNS
 from tidemark.sources.tables import (
     read_export_lines, read_messages, read_raw_events, read_source_customers,
-    read_source_orders, table_path,
+    read_source_orders, read_source_payments, table_path,
 )
 
 #: Load time stamped by the layer reports unless given.
@@ -81,6 +83,17 @@ def ingest_counts(spark: SparkSession, tables_dir: str,
     return ingest_counters(decoded, group)
 
 
+def ingest_counts_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters of a backfill: decoded lines, and the events it keeps once ids count once."""
+    decoded = decode(_lines(spark, tables_dir), "value")
+    kept = dedup_lines(valid_envelopes(decoded, keep=("file_path", "line_no"))).agg(
+        F.count("*").alias("events_dedup_kept"))
+    return ingest_counters(decoded).crossJoin(kept).select(
+        "envelopes_decoded_ok", "envelopes_decoded_fail", "events_dedup_kept",
+        (F.col("envelopes_decoded_ok") - F.col("events_dedup_kept")).alias("events_dedup_dropped"),
+        "events_invalid_timestamp")
+
+
 def backfill_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line that fails decoding or validation: ``raw, error, ts``."""
     return dead_letter_rows(decode(_lines(spark, tables_dir), "value"))
@@ -184,7 +197,7 @@ def current_state_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                          carry=("event_id", "operation", "event_timestamp", "payload_json"))
     return live.select("source_table", "business_key", "event_id", "operation",
                        F.col("event_timestamp").alias("effective_at"),
-                       F.to_json(F.try_parse_json("payload_json")).alias("payload"))
+                       parse_json_value(F.col("payload_json")).alias("payload"))
 
 
 def tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,13 +344,12 @@ def load_validation_alerts(spark: SparkSession, tables_dir: str, now="2026-03-21
 
 def _order_target(spark, tables_dir):
     live = orders_current(spark, tables_dir) \
-        .select("business_key", F.try_parse_json("payload").alias("_doc"))
+        .select("business_key", parse_json_document(F.col("payload")).alias("_doc"))
     doc = F.col("_doc")
     return live.select(
         F.col("business_key").alias("order_id"),
         text_member(doc, "region").alias("region"),
-        F.round(decimal_member(doc, "amount", "decimal(38,9)", strict=False), 2)
-         .cast("decimal(18,2)").alias("amount"),
+        decimal_member(doc, "amount", "decimal(38,2)", strict=False).cast("decimal(18,2)").alias("amount"),
         text_member(doc, "status").alias("status"),
     )
 
@@ -360,7 +372,7 @@ def reconcile_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and checksums of current customers against the source, per region."""
     src = read_source_customers(spark, table_path(tables_dir, "source_customers"))
     tgt = customers_current(spark, tables_dir) \
-        .select("business_key", F.try_parse_json("payload").alias("_doc"))
+        .select("business_key", parse_json_document(F.col("payload")).alias("_doc"))
     doc = F.col("_doc")
     return checksum_by_group(
         hashed(src, F.col("region"), F.col("customer_id").cast("string"), F.col("email"), F.col("tier")),
@@ -368,6 +380,50 @@ def reconcile_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                text_member(doc, "email"), text_member(doc, "tier")))
 
 
+def reconcile_payments(spark: SparkSession, tables_dir: str, snapshot="2026-04-01 00:00:00") -> DataFrame:
+    """Row counts and checksums of current payments against the source, per payment method."""
+    src = read_source_payments(spark, table_path(tables_dir, "source_payments"))
+    changes = _raw(spark, tables_dir).where(
+        (F.col("source_table") == "payments") & (F.col("event_timestamp") <= as_instant(snapshot)))
+    tgt = current_state(changes, carry=("event_id", "operation", "event_timestamp", "payload_json")) \
+        .select("business_key", parse_json_document(F.col("payload_json")).alias("_doc"))
+    doc = F.col("_doc")
+    return checksum_by_group(
+        hashed(src, F.col("method"), F.col("payment_id").cast("string"),
+               F.col("amount").cast("decimal(18,2)"), F.col("state")),
+        hashed(tgt, text_member(doc, "method"), F.col("business_key"),
+               decimal_member(doc, "amount", "decimal(38,2)", strict=False).cast("decimal(18,2)"),
+               text_member(doc, "state"))).withColumnRenamed("region", "method")
+
+
+def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every source row with the time span in which it was valid."""
+    return versions(_raw(spark, tables_dir)).select(
+        "source_table", "business_key", "valid_from", "valid_to", "event_id", "operation",
+        parse_json_value(F.col("payload_json")).alias("payload"))
+
+
+def orders_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders with their customer's tier and region as they were when the order was placed."""
+    raw = _raw(spark, tables_dir)
+    placed = raw.where("source_table = 'orders'").groupBy("business_key").agg(
+        F.min("event_timestamp").alias("placed_at"))
+    doc = F.col("_doc")
+    orders = orders_current(spark, tables_dir).join(placed, "business_key").withColumn(
+        "_doc", parse_json_document(F.col("payload"))).select(
+        "business_key", "placed_at", text_member(doc, "customer_id").alias("customer_id"),
+        text_member(doc, "region").alias("region"), text_member(doc, "status").alias("status"),
+        decimal_member(doc, "amount").alias("amount"))
+    customers = versions(raw.where("source_table = 'customers'")).withColumn(
+        "_doc", parse_json_document(F.col("payload_json"))).select(
+        F.col("business_key").alias("_customer"), "valid_from", "valid_to",
+        text_member(doc, "tier").alias("customer_tier"), text_member(doc, "region").alias("customer_region"))
+    valid = (F.col("valid_from") <= F.col("placed_at")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("placed_at")))
+    return orders.join(customers, (F.col("customer_id") == F.col("_customer")) & valid, "left").drop(
+        "_customer", "valid_from", "valid_to")
+
+
 def reconcile_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders missing on one side or differing in amount, status or region."""
     return row_differences(_order_source(spark, tables_dir), _order_target(spark, tables_dir),

@@ -114,6 +114,16 @@ SOURCE_ORDERS = StructType([
     StructField("updated_at", TimestampType(), True),
 ])
 
+#: Source snapshot of the payments table.
+SOURCE_PAYMENTS = StructType([
+    StructField("payment_id", LongType()),
+    StructField("order_id", LongType()),
+    StructField("amount", DecimalType(18, 2)),
+    StructField("method", StringType()),
+    StructField("state", StringType()),
+    StructField("updated_at", TimestampType()),
+])
+
 #: Source snapshot of the customers table.
 SOURCE_CUSTOMERS = StructType([
     StructField("customer_id", LongType(), True),

@@ -71,13 +71,12 @@ def append_new_events(df: DataFrame, path: str, *, schema: StructType, id_col: s
                       idempotent: bool = True) -> int:
     """Append events whose id the table does not hold yet; return rows written.
 
-    ``df`` must hold each id at most once (the dedup steps guarantee it). The
-    existing ids are read only from the days the batch touches -- an event's
+    Of several rows of ``df`` with one id and day only one is written. The existing ids are read only from the days the batch touches -- an event's
     copies share its event time and hence its day -- and the anti join runs on
     (day, id). ``idempotent=False`` appends blindly (at-least-once).
     """
     spark = df.sparkSession
-    batch = df.persist()
+    batch = (df.dropDuplicates([partition_col, id_col]) if idempotent else df).persist()
     try:
         if idempotent and table_exists(spark, path):
             days = _touched_days(batch, partition_col)

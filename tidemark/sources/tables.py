@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import (
-    EXPORT_LINE, MESSAGE, RAW_EVENT, SOURCE_CUSTOMERS, SOURCE_ORDERS,
+    EXPORT_LINE, MESSAGE, RAW_EVENT, SOURCE_CUSTOMERS, SOURCE_ORDERS, SOURCE_PAYMENTS,
 )
 
 
@@ -79,6 +79,11 @@ def read_source_orders(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SOURCE_ORDERS)
 
 
+def read_source_payments(spark: SparkSession, path: str) -> DataFrame:
+    """The source snapshot of the payments table."""
+    return read_table(spark, path, SOURCE_PAYMENTS)
+
+
 def read_source_customers(spark: SparkSession, path: str) -> DataFrame:
     """The source snapshot of the customers table."""
     return read_table(spark, path, SOURCE_CUSTOMERS)

@@ -11,9 +11,9 @@ Plan of the main query (all built-in stateful operators, checkpointed):
    none go on. Because the join matches rows of the same micro-batch as well
    as the join state, the earliest copy wins however the input is batched.
    Join state is the ids, arrival times and bodies of one horizon of traffic
-   plus the full rows of one watermark delay; the default horizon (15
-   minutes) covers the broker's redelivery backoff, and a copy arriving later
-   still cannot be written twice (step 5);
+   plus the full rows of one watermark delay. The default horizon, seven days,
+   is how long message brokers usually keep messages, so no copy comes later;
+   for that much state use the RocksDB state store;
 4. last write wins per key and tumbling window of ``arrival_ts``
    (``max_by``, state: one winner per open window and key);
 5. ``foreachBatch``: canonical rows appended to the day-partitioned raw table
@@ -26,12 +26,14 @@ lighter at-least-once mode: business key alone, no event-id step, plain append.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemark.operators.canonical import to_canonical
 from tidemark.operators.decode import BAD_TIMESTAMP, ERROR, dead_letters, decode, valid_envelopes
@@ -41,8 +43,11 @@ from tidemark.sinks.events import append_new_events
 
 DEFAULT_KEYS = ("source_table", "business_key")
 
+#: How long the stream remembers event ids.
+DEDUP_HORIZON = "7 days"
 
-def drop_stream_redeliveries(valid: DataFrame, horizon: str = "15 minutes",
+
+def drop_stream_redeliveries(valid: DataFrame, horizon: str = DEDUP_HORIZON,
                              key: str = "event_id", arrival: str = "arrival_ts",
                              tie: str = "value") -> DataFrame:
     """Keep the copies of a stream that have no earlier copy within ``horizon``."""
@@ -62,7 +67,7 @@ def drop_stream_redeliveries(valid: DataFrame, horizon: str = "15 minutes",
 
 def ingest_stream(messages: DataFrame, *, keys: Sequence[str] = DEFAULT_KEYS,
                   window: str = "600 seconds", watermark_delay: str = "10 minutes",
-                  dedup_horizon: str | None = "15 minutes") -> tuple[DataFrame, DataFrame]:
+                  dedup_horizon: str | None = DEDUP_HORIZON) -> tuple[DataFrame, DataFrame]:
     """``(winners, dead)`` streaming DataFrames from ``(value, arrival_ts)`` messages.
 
     ``winners`` holds one envelope per key and arrival window (plus
@@ -81,27 +86,59 @@ def ingest_stream(messages: DataFrame, *, keys: Sequence[str] = DEFAULT_KEYS,
     return winners, dead_letters(decoded)
 
 
+class ProgressTotals(StreamingQueryListener):
+    """Sums of what every micro-batch of some queries reports, however many there are.
+
+    A query object itself keeps only its latest reports.
+    """
+
+    def __init__(self):
+        self.totals: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        sums = self.totals[str(progress.runId)]
+        for metrics in progress.observedMetrics.values():
+            for name, value in metrics.asDict().items():
+                sums[name] += int(value or 0)
+        sums["rows_behind_watermark"] += max(
+            (op.numRowsDroppedByWatermark for op in progress.stateOperators), default=0)
+
+    def onQueryTerminated(self, event):
+        self.ended[str(event.runId)].set()
+
+
 @dataclass
 class StreamIngest:
     """Handles of the two running ingest queries: events and dead letters."""
 
     events: StreamingQuery
     dead_letters: StreamingQuery
+    progress: ProgressTotals
 
     def counters(self) -> dict:
-        """Ingest counters summed over the progress reports kept by both queries.
+        """Ingest counters summed over all micro-batches of this run.
 
         ``envelopes_decoded_ok`` / ``_fail`` and ``events_invalid_timestamp``
         come from the dead-letter query (which decodes every message once),
         ``events_dedup_kept`` from the winners the events query wrote, and
         ``events_dedup_dropped`` is the difference (redeliveries included).
+        ``rows_behind_watermark`` counts rows that a stateful step dropped because they
+        arrived too late, so a loss is never silent.
         """
         totals: dict[str, int] = {}
         for query in (self.events, self.dead_letters):
-            for progress in query.recentProgress:
-                for metrics in (progress.observedMetrics or {}).values():
-                    for name, value in metrics.asDict().items():
-                        totals[name] = totals.get(name, 0) + int(value or 0)
+            if not query.isActive:
+                self.progress.ended[str(query.runId)].wait(60)
+            for name, value in self.progress.totals[str(query.runId)].items():
+                totals[name] = totals.get(name, 0) + value
         if "envelopes_decoded_ok" in totals and "events_dedup_kept" in totals:
             totals["events_dedup_dropped"] = totals["envelopes_decoded_ok"] - totals["events_dedup_kept"]
         return totals
@@ -125,7 +162,7 @@ def _load_batch(raw_path: str, idempotent: bool, now: Column | None):
 def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_letter_path: str,
                  checkpoint_path: str, *, key_only_append: bool = False,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 watermark_delay: str = "10 minutes", dedup_horizon: str = "15 minutes",
+                 watermark_delay: str = "10 minutes", dedup_horizon: str = DEDUP_HORIZON,
                  window: str = "600 seconds", spread_to: int | None = None) -> StreamIngest:
     """Start the ingest over Parquet message files arriving in ``source_path``.
 
@@ -155,6 +192,9 @@ def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_lett
         F.count_if(F.col(BAD_TIMESTAMP)).alias("events_invalid_timestamp"))
     dead = dead_letters(decoded)
 
+    progress = ProgressTotals()
+    spark.streams.addListener(progress)
+
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer
 
@@ -168,7 +208,7 @@ def start_ingest(spark: SparkSession, source_path: str, raw_path: str, dead_lett
         .option("checkpointLocation", f"{checkpoint_path}/dead_letters")
         .option("path", dead_letter_path)
     ).start()
-    return StreamIngest(events, dead_q)
+    return StreamIngest(events, dead_q, progress)
 
 
 def start_late_rows(spark: SparkSession, source_path: str, output_path: str,
