@@ -14,13 +14,14 @@ from tidemark.operators.decode import dead_letters, decode, ingest_counters, val
 from tidemark.schemas import MESSAGE
 
 UTC = dt.timezone.utc
+#: When the made-up stock change below happened, and when it was delivered.
+CHANGED, ARRIVAL = dt.datetime(2026, 3, 9, 16, 45, 30), dt.datetime(2026, 3, 9, 16, 47, tzinfo=UTC)
 BASE = {
-    "event_id": "evt-1", "event_timestamp": "2026-06-01T10:00:00+00:00",
-    "ingested_at": "2026-06-01T10:00:00+00:00", "source_table": "orders",
-    "business_key": "order-1", "operation": "insert",
-    "payload": {"id": "order-1", "amount": 100}, "schema_version": 1,
+    "schema_version": 2, "operation": "update", "source_table": "inventory", "business_key": "SKU-7",
+    "event_id": "stock-41", "event_timestamp": "2026-03-09T16:45:30Z",
+    "payload": {"sku": "SKU-7", "warehouse": "north", "on_hand": 7, "reserved": 2},
+    "payload_before": {"sku": "SKU-7", "on_hand": 9},
 }
-ARRIVAL = dt.datetime(2026, 6, 1, 10, 1, tzinfo=UTC)
 
 
 def body(**changes):
@@ -66,26 +67,24 @@ def one(spark, raw):
     return _RESULTS[raw]
 
 
-def test_base_message_decodes(spark):
+def test_a_stock_change_becomes_a_typed_envelope(spark):
     good, bad = one(spark, body())
     assert bad is None
-    assert good.business_key == "order-1"
-    assert good.event_timestamp == dt.datetime(2026, 6, 1, 10, 0)
-    assert json.loads(good.payload) == {"id": "order-1", "amount": 100}
-    assert good.schema_version == 1
+    assert (good.source_table, good.business_key, good.operation) == ("inventory", "SKU-7", "update")
+    assert good.event_timestamp == CHANGED and good.ingested_at is None and good.schema_version == 2
+    assert json.loads(good.payload)["reserved"] == 2 and json.loads(good.payload_before)["on_hand"] == 9
 
 
-def test_not_json_goes_to_dead_letters(spark):
-    good, bad = one(spark, b"not-a-json")
-    assert good is None
-    assert bad.raw == "not-a-json" and bad.error
+def test_a_dead_letter_keeps_the_text_and_names_the_fault(spark):
+    good, bad = one(spark, body(operation="merge"))
+    assert good is None and json.loads(bad.raw)["operation"] == "merge" and "operation" in bad.error
 
 
 STRUCTURAL = [
-    b"", b"\xff\xfe{}", b"[1]", b"null", body() + b" x", body() + b"] x",
+    b"", b"<html>502</html>", b"\xff\xfe{}", b"[1]", b"null", body() + b" x", body() + b"] x",
     b'{"event_id": "a", "event_id": "b"}', b"\xef\xbb\xbf" + body(),
-    body().replace(b'"amount": 100', b'"amount": NaN'),
-    body().replace(b'"amount": 100', b'"amount": Infinity'),
+    body().replace(b'"on_hand": 7', b'"on_hand": NaN'),
+    body().replace(b'"on_hand": 7', b'"on_hand": Infinity'),
     body()[:-5],
 ]
 
@@ -98,7 +97,7 @@ def test_structural_failures(spark, raw):
 
 def test_white_space_around_object_is_allowed(spark):
     good, bad = one(spark, b" \t" + body() + b"\r\n")
-    assert bad is None and good.event_id == "evt-1"
+    assert bad is None and good.event_id == "stock-41"
 
 
 def test_invalid_utf8_is_replaced_in_raw(spark):
@@ -134,8 +133,8 @@ def test_operations_without_payload_are_accepted(spark, op):
 
 
 def test_keys_are_stripped_of_unicode_space(spark):
-    good, _ = one(spark, body(business_key="\t order-1　 "))
-    assert good.business_key == "order-1"
+    good, _ = one(spark, body(business_key="\t SKU-7　 "))
+    assert good.business_key == "SKU-7"
 
 
 def test_source_table_is_not_trimmed(spark):
@@ -154,14 +153,15 @@ def test_schema_version(spark, version, expected):
     assert one(spark, body(schema_version=version))[0].schema_version == expected
 
 
-TIMESTAMPS = [1780308000, "1780308000", 1780308000000, "2026-06-01T10:00:00",
-              "2026-06-01T10:00:00Z", "2026-06-01T07:00:00-03:00"]
+SECONDS = int(CHANGED.replace(tzinfo=UTC).timestamp())
+TIMESTAMPS = [SECONDS, str(SECONDS), SECONDS * 1000, "2026-03-09T16:45:30", "2026-03-09 16:45:30+00:00",
+              "2026-03-09T13:45:30-03:00"]
 
 
 @pytest.mark.parametrize("ts", TIMESTAMPS)
 def test_timestamp_shapes(spark, ts):
     good, _ = one(spark, body(event_timestamp=ts))
-    assert good.event_timestamp == dt.datetime(2026, 6, 1, 10, 0)
+    assert good.event_timestamp == CHANGED
 
 
 def test_unknown_fields_are_ignored(spark):
@@ -175,7 +175,7 @@ def test_partition_date_is_the_utc_date(spark):
                                         ingested_at=_MISSING)])
     now = F.lit(dt.datetime(2026, 6, 2, tzinfo=UTC)).cast("timestamp")
     rows = {r.event_id: r for r in to_canonical(valid_envelopes(decoded), now).collect()}
-    assert rows["evt-1"].partition_date == dt.date(2026, 5, 21)
+    assert rows["stock-41"].partition_date == dt.date(2026, 5, 21)
     assert rows["b"].partition_date == dt.date(2026, 5, 20)
     assert rows["b"].ingested_at == dt.datetime(2026, 6, 2)
 
@@ -186,7 +186,7 @@ def test_canonical_row_has_ten_columns(spark):
     assert list(row) == ["event_id", "event_timestamp", "ingested_at", "source_table", "business_key",
                          "operation", "payload_json", "payload_before_json", "schema_version",
                          "partition_date"]
-    assert row["operation"] == "insert" and json.loads(row["payload_json"]) == {"x": 1}
+    assert row["operation"] == "update" and json.loads(row["payload_json"]) == {"x": 1}
 
 
 def test_counters_add_up(spark):
@@ -225,11 +225,11 @@ REQUIRED = ["event_id", "event_timestamp", "source_table", "business_key", "oper
 
 def all_case_bodies():
     """Every body the single-case tests decode, so one job serves them all."""
-    bodies = [body(), b"not-a-json", b" \t" + body() + b"\r\n", b'{"a": "\xff"}', *STRUCTURAL]
+    bodies = [body(), body(operation="merge"), b" \t" + body() + b"\r\n", b'{"a": "\xff"}', *STRUCTURAL]
     bodies += [body(**{f: _MISSING}) for f in REQUIRED] + [body(**{f: None}) for f in REQUIRED]
     bodies += [body(**c) for c in INVALID]
     bodies += [body(operation=op, payload=_MISSING) for op in ("insert", "update", "delete")]
-    bodies += [body(business_key="\t order-1　 "), body(source_table=" orders"),
+    bodies += [body(business_key="\t SKU-7　 "), body(source_table=" orders"),
                body(source={"connector": "x"}, _trace=1)]
     bodies += [body(payload_before=b) for b in (_MISSING, None, {})]
     bodies += [body(schema_version=v) for v in (_MISSING, "2", 2.0, 2)]

@@ -110,21 +110,17 @@ def drop_redeliveries_within(df: DataFrame, seconds: int = 600, key: str = "even
     )
     simple = marked.where((F.col("_span") <= horizon) & (F.col("_t") == F.col("_first"))) \
         .select(key, arrival, "_row.*")
-    # chained keys (rare): their copies in time order, folded by the greedy rule
-    copies = marked.where(F.col("_span") > horizon) \
-        .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_t", arrival, "_row"))).alias("_copies"))
-    start = F.struct(F.lit(None).cast("bigint").alias("last"),
-                     F.filter("_copies", lambda c: F.lit(False)).alias("kept"))
-
-    def step(acc, copy):
-        fresh = acc["last"].isNull() | (copy["_t"] - acc["last"] > F.lit(horizon))
-        return F.when(fresh, F.struct(copy["_t"].alias("last"),
-                                      F.array_append(acc["kept"], copy).alias("kept"))).otherwise(acc)
-
-    kept = F.aggregate("_copies", start, step, lambda acc: acc["kept"])
-    kept_chained = copies.select(key, F.explode(kept).alias("_c")) \
-        .select(key, F.col(f"_c.{arrival}").alias(arrival), "_c._row.*")
-    return simple.unionByName(kept_chained)
+    # chained keys (rare): only their instants are folded by the greedy rule, then the kept rows are joined back
+    chained = marked.where(F.col("_span") > horizon)
+    times = chained.groupBy(key).agg(F.sort_array(F.collect_list("_t")).alias("_times"))
+    start = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("kept"))
+
+    def step(acc, at):
+        fresh = acc["last"].isNull() | (at - acc["last"] > F.lit(horizon))
+        return F.when(fresh, F.struct(at.alias("last"), F.array_append(acc["kept"], at).alias("kept"))).otherwise(acc)
+
+    kept = times.select(key, F.explode(F.aggregate("_times", start, step, lambda acc: acc["kept"])).alias("_t"))
+    return simple.unionByName(chained.join(kept, [key, "_t"]).select(key, arrival, "_row.*"))
 
 
 def _by(key: str):
