@@ -11,6 +11,7 @@ several) is then the model's own encoding.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -26,8 +27,10 @@ from tidemark.llm.texts import pieces
 SPACE = "▁"
 #: A text on which normalisers that change characters show themselves.
 _PROBE = "ﬁ ½ é  x　 "
-#: Spellings and neighbour pairs that a Python worker remembers.
-MEMORY = 400_000
+#: Words, and stretches of words, that a Python worker remembers.
+MEMORY = 200_000
+#: What a spelling can be while a path is walked: a piece, the beginning of longer ones, or both.
+_PIECE, _BEGINNING = 1, 2
 
 
 class PieceTransducer:
@@ -41,14 +44,15 @@ class PieceTransducer:
         usual = [i for i, h in enumerate(hidden) if not h and not model.is_byte(i)]
         self.numbers = {self.spelling[i]: i for i in usual}
         self.order = {self.spelling[i]: -model.get_score(i) for i in usual}
-        self.beginnings = {p[:n] for p in self.numbers for n in range(2, len(p))}
+        self.walk = dict.fromkeys((p[:n] for p in self.numbers for n in range(1, len(p))), _BEGINNING)
+        self.walk.update((p, self.walk.get(p, 0) | _PIECE) for p in self.numbers)
         self.pairs = {p[n:n + 2] for p in self.numbers for n in range(len(p) - 1)}
         self.written = [b"" if hidden[i] else bytes([i - self.bytes_from]) if model.is_byte(i)
                         else p.replace(SPACE, " ").encode() for i, p in enumerate(self.spelling)]
         normaliser = sentencepiece.SentencePieceNormalizer(model_file=model_file)
         self.normalise = (None if normaliser.normalize(_PROBE) == SPACE + _PROBE.replace(" ", SPACE)
                           else normaliser.normalize)
-        self.neighbours: dict[tuple[str, str], bool] = {}
+        self.neighbours: dict[str, dict[str, bool]] = {}
         self.known: dict[str, bytes] = {}
         self.spelt: dict[str, bytes] = {}
 
@@ -66,32 +70,28 @@ class PieceTransducer:
                 costs[i] = order.get(parts[i] + parts[i + 1], inf)
         return parts
 
-    def _fit(self, left: str, right: str) -> bool:
-        """Whether an arc may lead from one piece to the next."""
-        if len(self.neighbours) >= MEMORY:
-            self.neighbours.clear()
-        found = self.neighbours[left, right] = self._merged(left + right) == [left, right]
-        return found
-
     def shortest_path(self, text: str) -> list[str]:
         """Cheapest spelling of ``text`` by pieces; a character without a piece stands for itself."""
-        size, numbers, beginnings, neighbours = len(text), self.numbers, self.beginnings, self.neighbours
+        size, spelling_of = len(text), self.walk.get
         cost, last = [0.0] + [inf] * size, [""] * (size + 1)
         for start in range(size):
+            before, fits = last[start], self.neighbours.setdefault(last[start], {})
             for end in range(start + 1, size + 1):
                 piece = text[start:end]
-                if piece in numbers:
+                kind = spelling_of(piece, 0)
+                if kind & _PIECE:
                     arc = 0.0
                 elif end - start == 1:
                     arc = float(len(piece.encode("utf-8", "replace")))
-                elif piece in beginnings:
-                    continue
                 else:
-                    break
+                    arc = inf
                 if cost[start] + arc < cost[end]:
-                    fit = not start or neighbours.get((last[start], piece))
-                    if fit or fit is None and self._fit(last[start], piece):
+                    if start and (fit := fits.get(piece)) is None:
+                        fit = fits[piece] = self._merged(before + piece) == [before, piece]
+                    if not start or fit:
                         cost[end], last[end] = cost[start] + arc, piece
+                if not kind & _BEGINNING:
+                    break
         path, end = [], len(text)
         while end:
             path.append(last[end])
@@ -110,11 +110,15 @@ class PieceTransducer:
     def _spell(self, text: str) -> bytes:
         """Ids of one stretch, remembered."""
         if (found := self.spelt.get(text)) is None:
+            if len(self.spelt) >= MEMORY:
+                self.spelt.clear()
+                if sum(map(len, self.neighbours.values())) >= 2 * MEMORY:
+                    self.neighbours.clear()
             ids: list[int] = []
             for piece in self.shortest_path(text):
                 number = self.numbers.get(piece)
                 ids += [number] if number is not None else [self.bytes_from + b for b in piece.encode("utf-8", "replace")]
-            found = self.spelt[text] = np.array(ids, np.int32).tobytes()
+            found = self.spelt[text] = array("i", ids).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -128,7 +132,6 @@ class PieceTransducer:
             words = [w[1:] for w in re.findall(" +[^ ]*", " " + " ".join(words))]
         if len(self.known) >= MEMORY:
             self.known.clear()
-            self.spelt.clear()
         for word in {w for w in words if w not in self.known}:
             self.known[word] = b"".join(map(self._spell, self._stretches(SPACE + word.replace(" ", SPACE))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)

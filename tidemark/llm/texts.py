@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters whose word lists a Python task holds at once.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def map_texts(docs: DataFrame, step: Callable[[list, list[str]], pd.DataFrame], schema: str,
@@ -59,7 +59,7 @@ class WordTable:
     At ``capacity`` words it starts afresh; a text with more words of its own enlarges it.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], width: int, capacity: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], width: int, capacity: int = 150_000):
         self.compute = compute
         self.places: dict[bytes, int] = {}
         self.values = np.zeros((capacity, width), np.float32)
