@@ -39,8 +39,8 @@ END = (bytearray(b"made-up closing message"), T0 + dt.timedelta(days=9))
 def test_a_late_redelivery_writes_nothing(spark, tmp_path, cut):
     first = [message("A", 0, 0), message("B", 1, 5), message("E", 2, 0, key="k2")]
     again = [message("A", 24, 0), message("E", 26, 0, key="k2")]
-    batches = [first, [*again, END]] if cut else [[*first, *again, END]]
-    ids, _ = deliver(spark, tmp_path, *batches)
+    batches = [first, again, [END]] if cut else [[*first, *again, END]]
+    ids, _ = deliver(spark, tmp_path, *batches, dedup_horizon="15 minutes" if cut else "7 days")
     assert ids == ["B", "E"]
 
 

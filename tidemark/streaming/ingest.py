@@ -11,9 +11,10 @@ Plan of the main query (all built-in stateful operators, checkpointed):
    none go on. Because the join matches rows of the same micro-batch as well
    as the join state, the earliest copy wins however the input is batched.
    Join state is the ids, arrival times and bodies of one horizon of traffic
-   plus the full rows of one watermark delay. The default horizon, seven days,
-   is how long message brokers usually keep messages, so no copy comes later;
-   for that much state use the RocksDB state store;
+   plus the full rows of one watermark delay. Windows close one horizon later,
+   so a live stream keeps it short (15 minutes). Ids that passed are then remembered
+   for good, so a copy that any later micro-batch brings is dropped too. To take in a backlog of
+   more than the horizon in one micro-batch, set the horizon to the broker's retention;
 4. last write wins per key and tumbling window of ``arrival_ts``
    (``max_by``, state: one winner per open window and key);
 5. ``foreachBatch``: canonical rows appended to the day-partitioned raw table
@@ -43,8 +44,8 @@ from tidemark.sinks.events import append_new_events
 
 DEFAULT_KEYS = ("source_table", "business_key")
 
-#: How long the stream remembers event ids.
-DEDUP_HORIZON = "7 days"
+#: Time span in which copies of an event id are compared, even within one micro-batch.
+DEDUP_HORIZON = "15 minutes"
 
 
 def drop_stream_redeliveries(valid: DataFrame, horizon: str = DEDUP_HORIZON,
@@ -78,7 +79,7 @@ def ingest_stream(messages: DataFrame, *, keys: Sequence[str] = DEFAULT_KEYS,
     decoded = decode(marked)
     valid = valid_envelopes(decoded, keep=("arrival_ts", "value"))
     if dedup_horizon:
-        valid = drop_stream_redeliveries(valid, dedup_horizon)
+        valid = drop_stream_redeliveries(valid, dedup_horizon).dropDuplicates(["event_id"])
     values = [c for c in ENVELOPE_COLUMNS if c not in keys]
     winners = valid.groupBy(*keys, F.window("arrival_ts", window).alias("w")).agg(
         F.max_by(F.struct(*values), newest_first()).alias("_winner")) \
