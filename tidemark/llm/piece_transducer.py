@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -46,12 +47,12 @@ class PieceTransducer:
         self.order = {self.spelling[i]: -model.get_score(i) for i in usual}
         self.walk = dict.fromkeys((p[:n] for p in self.numbers for n in range(1, len(p))), _BEGINNING)
         self.walk.update((p, self.walk.get(p, 0) | _PIECE) for p in self.numbers)
-        self.pairs = {p[n:n + 2] for p in self.numbers for n in range(len(p) - 1)}
         self.written = [b"" if hidden[i] else bytes([i - self.bytes_from]) if model.is_byte(i)
                         else p.replace(SPACE, " ").encode() for i, p in enumerate(self.spelling)]
         normaliser = sentencepiece.SentencePieceNormalizer(model_file=model_file)
         self.normalise = (None if normaliser.normalize(_PROBE) == SPACE + _PROBE.replace(" ", SPACE)
                           else normaliser.normalize)
+        self.pairs = {p[n:n + 2] for p in self.numbers for n in range(len(p) - 1)}
         self.neighbours: dict[str, dict[str, bool]] = {}
         self.known: dict[str, bytes] = {}
         self.spelt: dict[str, bytes] = {}
@@ -70,42 +71,52 @@ class PieceTransducer:
                 costs[i] = order.get(parts[i] + parts[i + 1], inf)
         return parts
 
+    def _arcs(self, text: str, start: int) -> list[int]:
+        """Ends of the pieces that ``text`` spells from ``start``, shortest first, and of its first character."""
+        ends, end, kind, spelling_of = [start + 1], start, _BEGINNING, self.walk.get
+        while kind & _BEGINNING:
+            end += 1
+            kind = spelling_of(text[start:end], 0)
+            if kind & _PIECE and end > start + 1:
+                ends.append(end)
+            if end == len(text):
+                break
+        return ends
+
     def shortest_path(self, text: str) -> list[str]:
-        """Cheapest spelling of ``text`` by pieces; a character without a piece stands for itself."""
-        size, spelling_of = len(text), self.walk.get
-        cost, last = [0.0] + [inf] * size, [""] * (size + 1)
-        for start in range(size):
-            before, fits = last[start], self.neighbours.setdefault(last[start], {})
-            for end in range(start + 1, size + 1):
+        """Cheapest spelling of ``text`` by pieces; a character without a piece stands for itself.
+
+        Such a character costs every path the same, so the first path to the end without an infinitely dear arc
+        is a cheapest one. Only one such path leads to any place, so no place is entered twice.
+        """
+        path, before, start, entered = [], "", 0, set()
+        waiting = [self._arcs(text, 0)] if text else []
+        while start < len(text):
+            fits = self.neighbours.setdefault(before, {})
+            arcs = waiting[-1]
+            while arcs:
+                end = arcs.pop()
                 piece = text[start:end]
-                kind = spelling_of(piece, 0)
-                if kind & _PIECE:
-                    arc = 0.0
-                elif end - start == 1:
-                    arc = float(len(piece.encode("utf-8", "replace")))
-                else:
-                    arc = inf
-                if cost[start] + arc < cost[end]:
-                    if start and (fit := fits.get(piece)) is None:
-                        fit = fits[piece] = self._merged(before + piece) == [before, piece]
-                    if not start or fit:
-                        cost[end], last[end] = cost[start] + arc, piece
-                if not kind & _BEGINNING:
+                if (fit := fits.get(piece)) is None:
+                    fit = fits[piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+                if fit and end not in entered:
+                    entered.add(end)
+                    path.append(piece)
+                    before, start = piece, end
+                    if end < len(text):
+                        waiting.append(self._arcs(text, end))
                     break
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+            else:
+                waiting.pop()
+                start -= len(path.pop())
+                before = path[-1] if path else ""
+        return path
 
-    def _stretches(self, text: str) -> Iterator[str]:
+    def _stretches(self, text: str) -> list[str]:
         """Cut where two characters stand side by side in no piece, so that no path depends on both sides."""
-        start = 0
-        for i in range(1, len(text)):
-            if text[i - 1:i + 1] not in self.pairs:
-                yield text[start:i]
-                start = i
-        yield text[start:]
+        pairs = self.pairs
+        cuts = [i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in pairs]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])] if cuts else [text]
 
     def _spell(self, text: str) -> bytes:
         """Ids of one stretch, remembered."""
