@@ -20,7 +20,8 @@ def _line(eid, key, ts="2026-02-20T10:00:00+00:00", op="insert"):
 def test_export_files_keep_bad_lines_and_load_the_rest(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-export-test-")
     with open(os.path.join(folder, "part-00000.jsonl"), "w", encoding="utf-8", newline="") as f:
-        f.write("﻿" + _line("a", "1") + "\r\n")           # file-level byte-order mark: dropped by the reader
+        f.write("﻿" + _line("a", "1") + "\r\n")           # byte-order mark of the file: dead letter
+        f.write(_line("a", "1") + "\r\n")
         f.write("﻿" + _line("e", "5") + "\r\n")           # byte-order mark inside the file: dead letter
         f.write(_line("b", "2") + "\r\n")                     # trailing carriage return: fine
         f.write("\r\n")                                       # blank line: dead letter
@@ -31,13 +32,13 @@ def test_export_files_keep_bad_lines_and_load_the_rest(spark):
     lines = read_export_files(spark, os.path.join(folder, "*.jsonl"))
     decoded = decode(lines, "value")
     assert sorted(r.event_id for r in valid_envelopes(decoded).collect()) == ["a", "b", "b", "c"]
-    assert dead_letters(decoded).count() == 3
+    assert dead_letters(decoded).count() == 4
 
     base = run_dir(spark, "test-export-files")
     result = run_backfill(lines, f"{base}/raw", f"{base}/dead", now="2026-04-01 00:00:00")
     table = spark.read.schema(RAW_EVENT).parquet(f"{base}/raw")
     assert sorted(r.event_id for r in table.collect()) == ["a", "b", "c"]
     assert result.rows_written == 3
-    assert result.counters["envelopes_decoded_fail"] == 3
+    assert result.counters["envelopes_decoded_fail"] == 4
     dead = spark.read.json(f"{base}/dead").collect()
-    assert len(dead) == 3 and all(r.error for r in dead)
+    assert len(dead) == 4 and all(r.error for r in dead)

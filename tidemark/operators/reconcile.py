@@ -11,6 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.checksums import checksum_sum, row_hash
+from tidemark.functions.json import json_kind, parse_json_document, parse_json_value, scalar_text
+from tidemark.operators.state import newest_change
+
+#: Per source table: its key, and the columns that payloads carry as members of the same name.
+SOURCE_MEMBERS = {
+    "orders": ("order_id", ("customer_id", "region", "amount", "status")),
+    "customers": ("customer_id", ("full_name", "email", "region", "tier")),
+    "payments": ("payment_id", ("order_id", "amount", "method", "state")),
+    "inventory": ("sku", ("warehouse", "on_hand", "reserved")),
+}
 
 
 def checksum_by_group(source: DataFrame, target: DataFrame, group: str = "region",
@@ -75,3 +85,48 @@ def row_differences(source: DataFrame, target: DataFrame, key: str, compare: lis
                          *[s(c).alias(f"source_{c}") for c in report],
                          *[t(c).alias(f"target_{c}") for c in report])
     return out.where(F.col("issue").isNotNull())
+
+
+def source_rows(snapshot: DataFrame, table: str) -> DataFrame:
+    """A source snapshot as ``(source_table, business_key, wanted)``, its compared members as JSON text."""
+    key, members = SOURCE_MEMBERS[table]
+    return snapshot.select(F.lit(table).alias("source_table"), F.col(key).cast("string").alias("business_key"),
+                           F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("wanted"))
+
+
+def _same_value(held: Column, source: Column) -> Column:
+    """Numbers are equal by value, also to numeric text; other scalars as text; null equals missing."""
+    def number(value: Column) -> Column:
+        return F.try_variant_get(value, "$", "string").try_cast("decimal(38,18)")
+
+    return F.when(json_kind(source) == "number", number(held).eqNullSafe(number(source))).otherwise(
+        scalar_text(held).eqNullSafe(scalar_text(source)))
+
+
+def repair_events(events: DataFrame, wanted: DataFrame, at: Column) -> DataFrame:
+    """Change events at instant ``at`` that bring the current state in line with the source.
+
+    ``wanted`` is the union of :func:`source_rows`; of repeated keys the greatest row counts. A key that
+    the state lacks is inserted, one that the source lacks deleted, one with other members
+    updated. An update keeps the payload's other members. The event id sorts after that of any change at the same
+    instant, so the repair wins and a second comparison finds nothing.
+    """
+    keys = ["source_table", "business_key"]
+    changes = events.where(F.col("source_table").isin(*SOURCE_MEMBERS) & (F.col("event_timestamp") <= at))
+    newest = newest_change(changes, keys, ("event_id", "operation", "event_timestamp", "payload_json"))
+    members = "map<string,variant>"
+    rows = newest.join(wanted.groupBy(*keys).agg(F.max("wanted").alias("wanted")), keys, "full").select(
+        *keys, F.when(F.col("event_timestamp") == at, F.col("event_id")).otherwise("").alias("after"),
+        F.coalesce(F.col("operation") != "delete", F.lit(False)).alias("live"),
+        F.try_variant_get(parse_json_document(F.col("payload_json")), "$", members).alias("held"),
+        F.try_variant_get(F.parse_json("wanted"), "$", members).alias("source"))
+    changed = F.exists(F.map_entries("source"), lambda m: ~_same_value(F.try_element_at("held", m["key"]), m["value"]))
+    operation = F.when(F.col("source").isNull(), F.when(F.col("live"), "delete")).when(
+        ~F.col("live"), "insert").when(F.col("held").isNull() | changed, "update")
+    others = F.map_filter(F.when(F.col("live"), F.col("held")), lambda k, _: ~F.map_contains_key("source", k))
+    payload = F.to_json(F.map_concat("source", F.coalesce(others, F.create_map().cast(members))))
+    return rows.withColumn("operation", operation).where("operation is not null").select(
+        F.concat("after", F.lit("~repair/"), "source_table", F.lit("/"), "business_key").alias("event_id"),
+        at.alias("event_timestamp"), at.alias("ingested_at"), *keys, "operation",
+        F.when(F.col("operation") == "delete", "{}").otherwise(parse_json_value(payload)).alias("payload"),
+        F.lit(None).cast("string").alias("payload_before"), F.lit(1).cast("bigint").alias("schema_version"))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import utc_date
+from tidemark.operators.canonical import to_canonical
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
+from tidemark.operators.reconcile import SOURCE_MEMBERS, repair_events, source_rows
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, run_backfill
 from tidemark.plans.layers import assertion_report, bronze_increment, load_bronze, refresh_layers
 from tidemark.plans.reports import DEFAULT_NOW
@@ -25,8 +28,8 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.records import publish_alerts
 from tidemark.session import run_dir
-from tidemark.sinks.events import rebuild_days, write_clustered
-from tidemark.sources.tables import read_export_lines, read_raw_events, table_path
+from tidemark.sinks.events import append_new_events, rebuild_days, write_clustered
+from tidemark.sources.tables import read_export_lines, read_raw_events, read_table, table_path
 
 
 def _read_raw_table(spark: SparkSession, path: str) -> DataFrame:
@@ -153,6 +156,24 @@ def rebuild_raw_days(spark: SparkSession, tables_dir: str,
     return _read_raw_table(spark, target)
 
 
+def repair_from_source(spark: SparkSession, tables_dir: str, snapshot_at="2026-04-01 00:00:00",
+                       runs: int = 1) -> DataFrame:
+    """Append the changes that bring a copy of the raw table in line with the source snapshots.
+
+    Returns what the last of ``runs`` appended; after the first there is nothing left to repair.
+    """
+    target, at = f"{run_dir(spark, 'repair')}/raw_events", as_instant(snapshot_at)
+    write_clustered(read_raw_events(spark, table_path(tables_dir, "raw_events")).select(*RAW_EVENT_COLUMNS), target,
+                    partition_col="partition_date", cluster_cols=("source_table", "business_key"))
+    wanted = reduce(DataFrame.unionByName, (
+        source_rows(read_table(spark, table_path(tables_dir, f"source_{table}")), table) for table in SOURCE_MEMBERS))
+    for _ in range(runs):
+        # materialised before the append, which changes the table it is computed from
+        repairs = to_canonical(repair_events(_read_raw_table(spark, target), wanted, at)).checkpoint()
+        append_new_events(repairs, target, schema=RAW_EVENT)
+    return repairs.select("source_table", "business_key", "operation", "event_timestamp", "payload_json")
+
+
 def _assertions_table(spark: SparkSession, report: dict, layer: str, path: str) -> None:
     rows = [(layer, "unique_key", None, int(report["unique_violations"]))] + [
         (layer, "not_null", col, int(n)) for col, n in report["null_counts"].items()]

@@ -53,20 +53,24 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_export_files(spark: SparkSession, glob: str) -> DataFrame:
     """JSON-lines export files as ``(file_path, line_no, value)``.
 
-    Blank and malformed lines are kept, so they reach the dead letters. The
-    text source does not expose line numbers; ``line_no`` is the line's order
-    within its input split, which keeps the first-copy rule deterministic
-    (copies of one event exported twice are identical lines). The line reader
-    drops a UTF-8 byte-order mark at the very start of a file, treating it as
-    the file's encoding mark; one at the start of any other line is kept and
-    makes that line a dead letter.
+    Blank and malformed lines are kept, so they reach the dead letters; only a
+    line feed ends a line. ``line_no`` grows along a file but has gaps, since
+    parts of one file are read at the same time. The text source drops a UTF-8
+    byte-order mark at the very start of a file. A file that is longer than
+    its lines had one, and its first line gets the mark back (a mark in a
+    compressed file stays dropped).
     """
-    lines = spark.read.text(glob)
-    return lines.select(
-        F.input_file_name().alias("file_path"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value"),
-    )
+    place = F.col("_metadata.file_block_start").cast("decimal(20,0)") * (1 << 33) + \
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    lines = spark.read.option("lineSep", "\n").text(glob).select(
+        F.col("_metadata.file_path").alias("file_path"), place.cast("decimal(38,0)").alias("line_no"), "value",
+        F.col("_metadata.file_size").alias("_size"))
+    unseen = F.max("_size") - F.sum(F.octet_length("value") + 1)
+    marked = lines.where(~F.col("file_path").rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate)$")).groupBy("file_path").agg(
+        F.min("line_no").alias("line_no"), unseen.alias("_unseen")).where("_unseen >= 2")
+    return lines.join(marked, ["file_path", "line_no"], "left").select(
+        "file_path", "line_no",
+        F.when(F.col("_unseen").isNotNull(), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value")).alias("value"))
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
