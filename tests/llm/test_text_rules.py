@@ -60,6 +60,9 @@ def test_phrases_match_a_plain_search(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination.contaminated_words(odd_docs, benchmark).collect()}
     assert got == {r.doc_id: plain_hits(r.text, items, 13) for r in odd_docs.collect()}
+    unnamed = benchmark.unionByName(benchmark.selectExpr("cast(null as string) item_id", "text"))
+    both = {r.doc_id: r["items"] for r in contamination.contaminated_words(odd_docs, unnamed).collect()}
+    assert both == {k: [""] + v[2] if v[2] else [] for k, v in got.items()}
     assert contamination.contaminated_words(no_docs, benchmark).count() == 0
     assert contamination.contaminated_words(odd_docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 

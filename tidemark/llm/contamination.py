@@ -48,7 +48,7 @@ def phrases(benchmark: DataFrame, window: int = 13) -> Phrases:
         raise ValueError(f"{size} characters of benchmark text; search it in parts of {MAX_BENCHMARK_CHARS}")
     numbers: dict[bytes, int] = {}
     rows, lengths, items = [], [], []
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").collect():
+    for item, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").where("text is not null").collect():
         ids = [numbers.setdefault(t, len(numbers)) for t in terms(text)]
         length = min(window, len(ids))
         for start in range(len(ids) - length + 1 if ids else 0):
@@ -141,7 +141,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """Index ``docs(doc_id, text)`` and search it for all windows of ``benchmark(item_id, text)``.
 
     See :func:`search` for the columns. Null and empty texts have no words; repeated rows are
-    judged alike; an empty table or benchmark gives rows without hits; further columns are ignored.
+    judged alike; items without an id count as one with an
+    empty id; an empty table or benchmark gives rows without hits; further columns are ignored.
     """
     spark = docs.sparkSession
     wanted = phrases(benchmark, window)
