@@ -25,9 +25,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under their language's threshold."""
-    known = jobs.table(spark, sf_dir, "documents").where(~jobs.held_out())
-    model = toxicity.fit(known, jobs.table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.flag(toxicity.score(docs, model), model).where("toxic"))
+    labels = jobs.table(spark, sf_dir, "labels").where(~jobs.held_out())
+    return _without(docs, toxicity.judge(docs, labels).where("toxic"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,10 +25,21 @@ def test_toxicity_of_held_out_texts(spark, tables, odd_docs, no_docs):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     got = jobs.toxicity_scores(spark, tables).where("held_out").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").toPandas()
     assert (got.predicted == got.label).mean() > 0.95
-    model = toxicity.train(["you fool", "good day"] * 30, [1, 0] * 30, ["en"] * 60)
+    model = toxicity.train(["you fool", "good day"] * 30, [1, 0] * 30)
     scores = toxicity.flag(toxicity.score(odd_docs, model), model)
     assert scores.where("toxicity between 0 and 1").count() == odd_docs.count()
-    assert toxicity.score(no_docs, toxicity.train([], [], [])).count() == 0
+    assert toxicity.score(no_docs, toxicity.train([], [])).count() == 0
+
+
+def test_thresholds_weigh_all_labelled_texts_as_they_are_mixed(spark):
+    # Made-up scores: in "en" the texts at 0.4 are mostly clean, but not among those the weights were fitted on.
+    groups = [("en", 0.4, 0, 3000), ("en", 0.4, 1, 1000), ("en", 0.8, 1, 1000), ("fr", 0.12, 1, 12), ("fr", 0.02, 0, 2000)]
+    rows = spark.createDataFrame(groups, "lang string, toxicity double, toxic int, n int").select(
+        "*", F.explode(F.sequence(F.lit(1), "n")).alias("k")).withColumn("doc_id", F.concat_ws("-", "lang", "toxicity", "toxic", "k"))
+    learned = rows.where("toxic = 0 and k > 500 and lang = 'en'").select("doc_id")
+    model = toxicity.train([], [])
+    toxicity.set_thresholds(model, rows.select("doc_id", "lang", "toxicity"), rows.select("doc_id", "toxic"), learned)
+    assert 0.4 < model.thresholds["en"] <= 0.8 and 0.02 < model.thresholds["fr"] <= 0.12
 
 
 def test_field_labels_new_pages_of_known_layouts():

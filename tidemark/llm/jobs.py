@@ -32,9 +32,8 @@ def tokenizer_path(name: str) -> str:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, its decision at 0.3 and the one at its language's threshold."""
-    docs = table(spark, tables_dir, "documents")
-    model = toxicity.fit(docs.where(~held_out()), table(spark, tables_dir, "labels"))
-    return toxicity.flag(toxicity.score(docs, model), model).select(
+    labels = table(spark, tables_dir, "labels").where(~held_out())
+    return toxicity.judge(table(spark, tables_dir, "documents"), labels).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic")
 

@@ -4,7 +4,7 @@ A word's vector is the sum of hashed rows for the word and its beginnings, so an
 unseen inflection still means something. Filters over one, two and three words
 slide along the whole text, each keeps its highest response, and a logistic layer turns
 those into a score. The model is fitted on a bounded sample of labelled texts and
-then scores every row inside Spark tasks.
+then scores every row inside Spark tasks. The scores of all other labelled texts set the thresholds.
 """
 
 from __future__ import annotations
@@ -17,12 +17,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.texts import WordTable, letter_words, pieces
+from tidemark.session import run_dir
 
 #: Bytes of a word's beginnings that get rows of their own, besides the whole word.
 BEGINNINGS = (3, 4, 5, 6, 7)
 BUCKETS, DIMS, FILTERS, WIDTHS = 1 << 17, 8, 6, (1, 2, 3)
+#: Scores at which a threshold may lie.
+STEPS = np.linspace(0.05, 0.95, 19)
 
 
 def _rows_of(words: list[bytes]) -> np.ndarray:
@@ -40,7 +44,7 @@ class ToxicityModel:
     bias: np.ndarray
     weights: np.ndarray
     offset: float
-    thresholds: dict[str | None, float] = field(default_factory=dict)
+    thresholds: dict[str, float] = field(default_factory=dict)
     default_threshold: float = 0.3
 
     def responses(self, words: list[bytes]) -> np.ndarray:
@@ -75,9 +79,8 @@ def _pooled(found: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return np.concatenate(out) + bias
 
 
-def train(texts: list[str], labels: list[int], langs: list[str | None], epochs: int = 6,
-          rate: float = 0.02, seed: int = 7) -> ToxicityModel:
-    """Fit the classifier; every fifth text only serves to set the thresholds by language.
+def train(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
+    """Fit the classifier's weights; :func:`set_thresholds` fits its thresholds.
 
     The first dimension starts from each row's smoothed log-odds of toxicity, which the first
     filters read, so that training starts from a sensible ranking. Without both
@@ -94,13 +97,11 @@ def train(texts: list[str], labels: list[int], langs: list[str | None], epochs:
     docs = [np.pad(d, (0, max(0, WIDTHS[-1] - len(d))), constant_values=index.setdefault(b"", len(index)))
             for d in docs]
     rows = _rows_of(list(index))
-    order = rng.permutation(len(docs))
-    held, used = order[::5], np.delete(order, np.s_[::5])
 
     seen = np.zeros((2, BUCKETS))
-    for i in used:
+    for i in range(len(docs)):
         seen[int(y[i]), np.unique(rows[np.unique(docs[i])])] += 1
-    share = y[used].mean()
+    share = y.mean()
     odds = np.log((seen[1] + 4 * share) / (seen[0] + 4 * (1 - share)) * (1 - share) / share)
     model = ToxicityModel(
         rng.normal(0, 0.05, (BUCKETS, DIMS)), [rng.normal(0, 0.3, (w, DIMS, FILTERS)) for w in WIDTHS],
@@ -112,9 +113,8 @@ def train(texts: list[str], labels: list[int], langs: list[str | None], epochs:
     params = [model.rows, *model.filters, model.bias, model.weights]
     squares = [np.full_like(p, 1e-3) for p in params]
     for _ in range(epochs):
-        for i in rng.permutation(used):
+        for i in rng.permutation(len(docs)):
             _step(model, squares, rows[docs[i]], y[i], rate)
-    _calibrate(model, [texts[i] for i in held], y[held], [langs[i] for i in held])
     return model
 
 
@@ -147,40 +147,51 @@ def _step(model: ToxicityModel, squares: list[np.ndarray], rows: np.ndarray, lab
     model.offset -= rate * error
 
 
-def _calibrate(model: ToxicityModel, texts: list[str], y: np.ndarray, langs: list[str | None]) -> None:
-    """Threshold with the fewest errors for each language with both classes in the held texts."""
-    scores = np.array(list(model.score(texts, model.word_table())))
-    langs = np.array([x or "" for x in langs])
-    grid = np.linspace(0.05, 0.95, 19)
-
-    def best(part):
-        wrong = [np.sum((scores[part] >= t) != (y[part] > 0)) for t in grid]
-        return float(grid[np.flatnonzero(wrong == np.min(wrong))[np.abs(grid[wrong == np.min(wrong)] - 0.3).argmin()]])
-
-    if 0 < y.sum() < len(y):
-        model.default_threshold = best(np.ones(len(y), bool))
-    model.thresholds = {str(lang): best(langs == lang) for lang in np.unique(langs)
-                        if lang and y[langs == lang].sum() >= 10}
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> pd.DataFrame:
-    """Up to ``max_rows`` labelled texts ``(text, toxic, lang)``, half of them for each class at most.
+    """Up to ``max_rows`` labelled texts ``(doc_id, text, toxic)``, half of them for each class at most.
 
-    The choice is a fixed pseudo-random one by doc_id, so it does not depend on partitions.
+    The choice is a fixed pseudo-random one by doc_id, so it does not depend on partitions. A fifth of the
+    documents is never chosen, so that small tables too have labels left to set thresholds by.
     """
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").join(known, "doc_id")
+    ids = docs.select("doc_id").join(_known(labels), "doc_id").where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) > 0)
     chosen = [ids.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(max_rows // 2) for k in (0, 1)]
-    return (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .orderBy(order, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic", "lang").toPandas())
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .orderBy(order, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").toPandas())
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
-    """Model from ``docs(doc_id, text, lang)`` and ``labels(doc_id, toxic)``; see :func:`training_sample`."""
-    sample = training_sample(docs, labels, max_rows)
-    return train(sample["text"].tolist(), sample["toxic"].tolist(),
-                 [x if isinstance(x, str) else None for x in sample["lang"]])
+def set_thresholds(model: ToxicityModel, scored: DataFrame, labels: DataFrame, learned: DataFrame) -> None:
+    """Give each language the threshold with the fewest errors on its labelled rows of ``scored``.
+
+    Scores of ``learned(doc_id)``, the texts the weights were fitted on, say nothing about new texts. The others of
+    a class stand for them, so errors weigh as the classes are mixed in all labelled rows. A language
+    with fewer than ten toxic texts or no clean one among those others gets the threshold of all languages together.
+    """
+    step = sum((F.col("toxicity") >= float(t)).cast("int") for t in STEPS)
+    counts = (scored.join(_known(labels), "doc_id")
+              .join(F.broadcast(learned.distinct().withColumn("learned", F.lit(1))), "doc_id", "left")
+              .groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", step.alias("step"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("learned").isNull()).alias("new")).toPandas())
+
+    def best(part: pd.DataFrame, least_toxic: int) -> float | None:
+        wrong = np.zeros(len(STEPS))
+        for toxic, least in ((0, 1), (1, least_toxic)):
+            one = part[part["toxic"] == toxic]
+            new = np.bincount(one["step"], one["new"], len(STEPS) + 1)
+            if new.sum() < least:
+                return None
+            reached = new[::-1].cumsum()[-2::-1]
+            wrong += one["n"].sum() / new.sum() * (new.sum() - reached if toxic else reached)
+        fewest = STEPS[np.isclose(wrong, wrong.min())]
+        return float(fewest[np.abs(fewest - 0.3).argmin()])
+
+    model.default_threshold = best(counts, 1) or model.default_threshold
+    found = {str(lang): best(part, 10) for lang, part in counts.groupby("lang") if lang}
+    model.thresholds = {lang: threshold for lang, threshold in found.items() if threshold}
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -209,3 +220,18 @@ def flag(scored: DataFrame, model: ToxicityModel) -> DataFrame:
     for lang, threshold in model.thresholds.items():
         limit = F.when(F.col("lang") == lang, threshold).otherwise(limit)
     return scored.withColumn("toxic", F.col("toxicity") >= limit)
+
+
+def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> DataFrame:
+    """:func:`score` and :func:`flag` every row of ``docs(doc_id, text, lang)`` by a model of ``labels(doc_id, toxic)``.
+
+    The weights come from :func:`training_sample`, the thresholds from all labelled rows.
+    """
+    spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'toxicity')}/scores"
+    sample = training_sample(docs, labels, max_rows)
+    model = train(sample["text"].tolist(), sample["toxic"].tolist())
+    score(docs, model).write.parquet(path)
+    scored = spark.read.parquet(path)
+    learned = spark.createDataFrame(sample[["doc_id"]], StructType([docs.schema["doc_id"]]))
+    set_thresholds(model, scored, labels, learned)
+    return flag(scored, model)
