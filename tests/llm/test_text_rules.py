@@ -83,3 +83,18 @@ def test_licences_by_canonical_text(spark, odd_docs):
     got = {r.doc_id: (r.licences, r.notices) for r in license_digests.scan_licences(docs, known).collect()}
     assert [got[i][0] for i in range(6)] == [["MIT"], ["MIT"], [], [], [], []] and got[3][1] == ["MIT-notice"]
     assert license_digests.scan_licences(odd_docs, known).count() == odd_docs.count()
+
+
+def test_common_licences_and_their_headers(spark):
+    known = license_digests.known_licences(spark)
+    full = {r.licence: r.text for r in known.groupBy("licence").agg(F.max_by("text", F.length("text")).alias("text")).collect()}
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    terms = full["Apache-2.0"].partition("   APPENDIX")[0]
+    apache = '# Copyright 2020 A. Uthor\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    gpl = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */\nint x;")
+    moved = full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")
+    docs = spark.createDataFrame(list(enumerate([*(full[n] for n in names), terms, moved, apache, gpl])), "doc_id int, text string")
+    got = [(r.licences, r.notices) for r in license_digests.scan_licences(docs, known).orderBy("doc_id").collect()]
+    assert [x[0] for x in got] == [[n] for n in [*names, "Apache-2.0", "GPL-2.0"]] + [[], []]
+    assert [x[1] for x in got[-2:]] == [["Apache-2.0-notice"], ["GPL-3.0-notice"]]
