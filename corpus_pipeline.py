@@ -7,42 +7,64 @@ the last returns their SentencePiece ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, jobs, piece_transducer, quality, simhash, toxicity
 from tidemark.session import run_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is rejected.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row's own, since ids may be null or repeated.
 
-    The ids are written first: the optimizer then knows their size and sends them to
-    the documents if they are few, or else joins both sides by id.
+    The rows are written with their keys, so that a key means the same row whenever it is read.
     """
-    path = f"{run_dir(docs.sparkSession, 'rejected')}/ids"
-    rejected.select("doc_id").distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    path = f"{run_dir(docs.sparkSession, 'numbered')}/rows"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Texts under their row keys, for operators that need no labels."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` less those whose row key is rejected.
+
+    The keys are written first: the optimizer then knows their size and sends them to
+    the documents if they are few, or else joins both sides by key.
+    """
+    path = f"{run_dir(rows.sparkSession, 'rejected')}/keys"
+    rejected.select("row_key").write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under their language's threshold."""
-    labels = jobs.table(spark, sf_dir, "labels").where(~jobs.held_out())
-    return _without(docs, toxicity.judge(docs, labels).where("toxic"))
+    rows, labels = _numbered(docs), jobs.table(spark, sf_dir, "labels").where(~jobs.held_out())
+    return _without(rows, toxicity.judge(rows, labels, carry=("row_key",)).where("toxic"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality.judge(docs, jobs.table(spark, sf_dir, "labels")).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, quality.judge(rows, jobs.table(spark, sf_dir, "labels"), carry=("row_key",)).where("not kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """The document with the smallest id of every group of near copies; one without an id only if none has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return _without(rows, rows.select("row_key").join(kept, "row_key", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands inside benchmark passages."""
-    found = contamination.contaminated_words(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(contamination.is_contaminated()))
+    rows = _numbered(docs)
+    found = contamination.contaminated_words(_by_row(rows), jobs.table(spark, sf_dir, "benchmark"))
+    return _without(rows, found.where(contamination.is_contaminated()).withColumnRenamed("doc_id", "row_key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,11 +58,11 @@ def _repeat_words(words: Column) -> Column:
     return _let(words, count)
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
+def text_figures(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, lang)`` and the counts the rules use, for each whole text of ``docs``.
 
-    Words end at ASCII white space. Null and empty texts have none of anything; further
-    columns are ignored and repeated rows counted alike.
+    Words end at ASCII white space. Null and empty texts have none of anything; of the further
+    columns those in ``carry`` are kept; repeated rows are counted alike.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(_SPACES))
@@ -74,9 +74,9 @@ def text_figures(docs: DataFrame) -> DataFrame:
     by_line = _let(lines, lambda x: F.struct(
         F.size(x).cast("bigint").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines")))
-    return docs.select("doc_id", "lang", figures.alias("w"), by_line.alias("l"),
+    return docs.select("doc_id", "lang", *carry, figures.alias("w"), by_line.alias("l"),
                        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols")).select(
-        "doc_id", "lang", "w.*", "l.*", "n_symbols")
+        "doc_id", "lang", *carry, "w.*", "l.*", "n_symbols")
 
 
 def base_failed() -> Column:
@@ -128,14 +128,15 @@ def safe_cutoffs(figures: DataFrame, labels: DataFrame, share: float = 0.01, ris
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, share: float = 0.01, risk: float = 0.05) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, share: float = 0.01, risk: float = 0.05,
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """:func:`text_figures` of every row with ``base_failed`` and ``kept``.
 
     A text is kept if it passes the base rules and every cutoff proven safe for its
     language (see :func:`safe_cutoffs`). Without labels only the base rules reject.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "quality")
-    text_figures(docs).write.parquet(f"{folder}/figures")
+    text_figures(docs, carry).write.parquet(f"{folder}/figures")
     figures = spark.read.parquet(f"{folder}/figures")
     safe_cutoffs(figures, labels, share, risk).write.parquet(f"{folder}/cutoffs")
     over = F.lit(False)

@@ -194,11 +194,11 @@ def set_thresholds(model: ToxicityModel, scored: DataFrame, labels: DataFrame, l
     model.thresholds = {lang: threshold for lang, threshold in found.items() if threshold}
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel, carry: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, lang, toxicity)`` with a score from 0 to 1 for each whole text of ``docs``.
 
     Null and empty texts are scored as silence; repeated rows are
-    scored alike; an empty table gives no rows; further columns of ``docs`` are ignored.
+    scored alike; an empty table gives no rows; of the further columns of ``docs`` those in ``carry`` are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -209,9 +209,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = [s for a, b in pieces(texts) for s in shared.value.score(texts[a:b], table)]
             yield batch.assign(toxicity=np.array(scores, float))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        run, f"doc_id {kind}, lang string, toxicity double")
+    kept = docs.select("doc_id", "lang", *carry)
+    kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in kept.schema)
+    return docs.select(*kept.columns, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        run, f"{kinds}, toxicity double")
 
 
 def flag(scored: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -222,7 +223,7 @@ def flag(scored: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("toxic", F.col("toxicity") >= limit)
 
 
-def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, carry: tuple[str, ...] = ()) -> DataFrame:
     """:func:`score` and :func:`flag` every row of ``docs(doc_id, text, lang)`` by a model of ``labels(doc_id, toxic)``.
 
     The weights come from :func:`training_sample`, the thresholds from all labelled rows.
@@ -230,7 +231,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> DataFrame
     spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'toxicity')}/scores"
     sample = training_sample(docs, labels, max_rows)
     model = train(sample["text"].tolist(), sample["toxic"].tolist())
-    score(docs, model).write.parquet(path)
+    score(docs, model, carry).write.parquet(path)
     scored = spark.read.parquet(path)
     learned = spark.createDataFrame(sample[["doc_id"]], StructType([docs.schema["doc_id"]]))
     set_thresholds(model, scored, labels, learned)
