@@ -74,6 +74,15 @@ def test_proximity_allows_words_to_stand_off(spark):
     assert exact.count() == 0 and [r.doc_id for r in near.collect()] == [1]
 
 
+def test_proximity_does_not_depend_on_the_other_texts(spark):
+    wanted = spark.createDataFrame([(1, "red green blue")], "item_id int, text string")
+    for others in ("red red blue blue", "green green blue blue", "red red green green"):
+        texts = ["red old green tall blue", others, "then red", "green blue"]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+        found = contamination.contaminated_words(docs, wanted, slop=1).where("n_hit > 0")
+        assert [r.doc_id for r in found.collect()] == [0]
+
+
 def test_licences_by_canonical_text(spark, odd_docs):
     known = license_digests.known_licences(spark)
     mit = known.where("licence = 'MIT'").first().text

@@ -90,17 +90,26 @@ def positional_index(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
         run, f"doc_ids array<{kind}>, starts binary, places binary, ends binary")
 
 
-def _matches(window: np.ndarray, places: np.ndarray, ends: np.ndarray, slop: int) -> np.ndarray:
-    """First positions at which all terms of a window stand in order, each at most ``slop`` words off."""
+def _matches(window: np.ndarray, places: np.ndarray, ends: np.ndarray, starts: np.ndarray,
+             slop: int) -> tuple[np.ndarray, np.ndarray]:
+    """First positions from which all terms of a window stand at most ``slop`` words off, and their documents.
+
+    Every position that the rarest term allows is tried, so it does not matter which term that is.
+    """
     lists = sorted(((places[ends[t - 1] if t else 0:ends[t]], j) for j, t in enumerate(window)),
                    key=lambda x: len(x[0]))
-    at = lists[0][0] - lists[0][1]
+    at, owner = lists[0][0] - lists[0][1], np.searchsorted(starts, lists[0][0], side="right") - 1
+    if slop:
+        tried = (at[:, None] + np.arange(-slop, slop + 1)).ravel()
+        owner, at = np.unique([np.repeat(owner, 2 * slop + 1), tried], axis=1)
     for other, j in lists[1:]:
         if not len(at):
             break
-        first = np.searchsorted(other, at + j - slop)
-        at = at[(first < len(other)) & (other[np.minimum(first, len(other) - 1)] <= at + j + slop)]
-    return at
+        first = np.searchsorted(other, np.maximum(at + j - slop, starts[owner]))
+        last = np.minimum(at + j + slop, starts[owner + 1] - 1)
+        fits = (first < len(other)) & (other[np.minimum(first, len(other) - 1)] <= last)
+        at, owner = at[fits], owner[fits]
+    return at, owner
 
 
 def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
@@ -123,11 +132,9 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
                 sizes = np.append(np.diff(ends, prepend=0), 1)
                 for w in np.flatnonzero(sizes[asked.windows].min(axis=1, initial=1)):
                     length = asked.lengths[w]
-                    at = _matches(asked.windows[w, :length], places, ends, slop)
-                    owner = np.searchsorted(starts, np.maximum(at, 0), side="right") - 1
-                    first = np.maximum(at, starts[owner])
-                    np.add.at(edges, first, 1)
-                    np.add.at(edges, np.minimum(at + length, starts[owner + 1] - 1), -1)
+                    at, owner = _matches(asked.windows[w, :length], places, ends, starts, slop)
+                    for edge, step in ((at, 1), (at + length, -1)):
+                        np.add.at(edges, np.clip(edge, starts[owner], starts[owner + 1] - 1), step)
                     for d in np.unique(owner):
                         items[d].add(asked.items[w])
                 hit = np.append(0, (edges.cumsum() > 0).cumsum())
