@@ -38,6 +38,17 @@ def test_cutoffs_spare_good_texts_and_need_enough_labels(spark):
     assert quality.judge(docs, labels.limit(0)).where("not kept").count() == 0
 
 
+def test_all_rules_together_spare_good_texts(spark):
+    # Made-up figures: two rules each reject 0.7 % of the good texts, and not the same ones.
+    place, good = F.col("id") % 1000, F.col("id") < 40_000
+    long_words, symbols = F.when(good, place < 7).otherwise(place < 600), F.when(good, place.between(7, 13)).otherwise(place >= 600)
+    figures = spark.range(44_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(100).alias("n_words"), F.when(long_words, 4000).otherwise(500).alias("word_chars"),
+        F.lit(0).alias("n_repeat_words"), F.lit(1).alias("n_lines"), F.lit(0).alias("n_dup_lines"), F.when(symbols, 300).otherwise(0).alias("n_symbols"))
+    labels = spark.range(44_000).select(F.col("id").alias("doc_id"), good.cast("int").alias("quality"))
+    assert [list(r.cutoffs) for r in quality.safe_cutoffs(figures, labels).collect()] == [["chars_per_word"]]
+
+
 def plain_hits(text, items, window):
     def terms(x):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), x or ""))

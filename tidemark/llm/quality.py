@@ -2,13 +2,14 @@
 
 Each rule rejects texts whose figure lies above a cutoff. A cutoff may only be used
 in a stratum (a language) if an exact binomial test on its labelled good texts shows
-that the rule rejects fewer than the allowed share of good texts there; the test level is
-divided by the number of tests made. All of it is Spark SQL expressions.
+that all rules together reject fewer than the allowed share of good texts there; the test level is
+divided by the number of choices there are. All of it is Spark SQL expressions.
 """
 
 from __future__ import annotations
 
-from math import log
+from itertools import combinations
+from math import log, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,25 +108,39 @@ def _log_chance(n: Column, k: Column, share: float) -> Column:
 def safe_cutoffs(figures: DataFrame, labels: DataFrame, share: float = 0.01, risk: float = 0.05) -> DataFrame:
     """``(stratum, cutoffs MAP<rule, cutoff>)`` from ``labels(doc_id, quality)``.
 
-    With probability ``1 - risk`` no rule in any stratum rejects more than ``share`` of
-    the good texts that pass the base rules. Of the cutoffs proven safe, the one with the
-    most bad over good rejections is used, the loosest on ties; a rule without one is not used.
+    With probability ``1 - risk`` the cutoffs of no stratum together reject more than ``share`` of
+    the good texts that pass the base rules. Each rule proposes the cutoff with the most bad over good
+    rejections among those safe by themselves, the loosest on ties. Of all sets of these proposals that are
+    proven safe together, the one with the most bad over good rejections is used, the smallest on ties.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    tests = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"),
-                                         (_rates()[rule] > cut).cast("int").alias("out"))
+    rows = figures.where(~base_failed()).join(known, "doc_id").select(
+        F.coalesce("lang", F.lit("")).alias("stratum"), "quality", *(x.alias(rule) for rule, x in _rates().items()))
+    # Any set of cutoffs, one or none for each rule, could be the one used: the level is divided by their number.
+    made = F.greatest(F.lit(1), rows.agg(F.count_distinct("stratum")).scalar()) * prod(len(x) + 1 for x in CUTOFFS.values())
+    won = F.col("bad_out") - F.col("good_out")
+
+    def safe(tests: DataFrame, *keys: str) -> DataFrame:
+        counts = tests.groupBy("stratum", *keys).agg(
+            F.sum("quality").alias("good"), F.sum(F.col("quality") * F.col("out")).alias("good_out"),
+            F.sum((1 - F.col("quality")) * F.col("out")).alias("bad_out"))
+        return counts.where((F.col("good_out") < share * F.col("good")) & (won > 0)).where(
+            _log_chance(F.col("good"), F.col("good_out"), share) <= F.log(F.lit(risk) / made))
+
+    single = F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"),
+                                         (F.col(rule) > cut).cast("int").alias("out"))
                                 for rule, cuts in CUTOFFS.items() for cut in cuts)))
-    counts = (figures.where(~base_failed()).join(known, "doc_id")
-              .select(F.coalesce("lang", F.lit("")).alias("stratum"), "quality", tests.alias("t"))
-              .groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.sum("quality").alias("good"), F.sum(F.col("quality") * F.col("t.out")).alias("good_out"),
-                   F.sum((1 - F.col("quality")) * F.col("t.out")).alias("bad_out")))
-    made = F.greatest(F.lit(1), counts.agg(F.count("*")).scalar())
-    safe = counts.where((F.col("good_out") < share * F.col("good")) & (F.col("bad_out") > F.col("good_out"))).where(
-        _log_chance(F.col("good"), F.col("good_out"), share) <= F.log(F.lit(risk) / made))
-    best = safe.groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(F.col("bad_out") - F.col("good_out"), "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    proposed = (safe(rows.select("stratum", "quality", single), "rule", "cutoff").groupBy("stratum", "rule")
+                .agg(F.max_by("cutoff", F.struct(won, "cutoff")).alias("cutoff")).groupBy("stratum")
+                .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    joint = F.inline(F.array(*(F.struct(
+        F.array(*map(F.lit, rules)).alias("rules"),
+        F.greatest(F.lit(0), *(F.coalesce((F.col(r) > F.col("cutoffs")[r]).cast("int"), F.lit(0)) for r in rules)).alias("out"))
+        for n in range(1, len(CUTOFFS) + 1) for rules in combinations(CUTOFFS, n))))
+    best = safe(rows.join(F.broadcast(proposed), "stratum").select("stratum", "quality", joint), "rules").groupBy("stratum").agg(
+        F.max_by("rules", F.struct(won, -F.size("rules"), "rules")).alias("rules"))
+    return proposed.join(best, "stratum").select(
+        "stratum", F.map_filter("cutoffs", lambda rule, _: F.array_contains("rules", rule)).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, share: float = 0.01, risk: float = 0.05,
