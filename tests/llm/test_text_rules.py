@@ -21,6 +21,13 @@ def test_figures_match_a_plain_count(odd_docs, no_docs):
     assert quality.text_figures(no_docs).count() == 0
 
 
+def test_different_windows_of_a_long_text_are_not_taken_for_one(spark):
+    # The hashes of the first two windows agree in their lower 44 bits.
+    words = ["a5920191 x y", "a7536428 x y", *(f"w{i}" for i in range(600_000))]
+    docs = spark.createDataFrame([(1, " ".join(words), "en")], "doc_id int, text string, lang string")
+    assert quality.text_figures(docs).first().n_repeat_words == 0
+
+
 @pytest.mark.parametrize("n, k", [(50, 0), (400, 3), (3000, 29)])
 def test_binomial_bound_is_exact(spark, n, k):
     got = spark.range(1).select(quality._log_chance(F.lit(n).cast("bigint"), F.lit(k).cast("bigint"), 0.01)).first()[0]

@@ -35,26 +35,20 @@ def _let(value: Column, use) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words standing in a three-word window that the text holds at least twice.
 
-    A window is a 64-bit hash cut to leave room for its position, so one sort of
-    plain longs brings equal windows together.
+    A window is a 64-bit hash with its position, so one sort brings equal windows together.
     """
-    def covered(ordered: Column, bits: Column) -> Column:
-        def key(x):
-            return F.call_function("shiftright", x, bits)
-
-        again = F.filter(ordered, lambda x, k: key(x).eqNullSafe(key(F.get(ordered, k - 1)))
-                         | key(x).eqNullSafe(key(F.get(ordered, k + 1))))
-        places = F.sort_array(F.transform(again, lambda x: x - F.call_function("shiftleft", key(x), bits)))
-        start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
+    def covered(ordered: Column) -> Column:
+        again = F.filter(ordered, lambda x, k: x["window"].eqNullSafe(F.get(ordered, k - 1)["window"])
+                         | x["window"].eqNullSafe(F.get(ordered, k + 1)["window"]))
+        places = F.sort_array(F.transform(again, lambda x: x["at"]))
+        start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("bigint").alias("n"))
         return F.aggregate(places, start, lambda acc, at: F.struct(
             at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
 
     def count(w: Column) -> Column:
-        bits = F.length(F.bin(F.size(w)))
-        packed = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.call_function(
-            "shiftleft", F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), bits) + i.cast("bigint"))
-        return F.when(F.size(w) < 4, F.lit(0).cast("bigint")).otherwise(
-            _let(F.sort_array(packed), lambda ordered: covered(ordered, bits)))
+        windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
+            F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("window"), i.alias("at")))
+        return F.when(F.size(w) < 4, F.lit(0).cast("bigint")).otherwise(_let(F.sort_array(windows), covered))
 
     return _let(words, count)
 
