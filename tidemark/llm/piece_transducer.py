@@ -1,11 +1,10 @@
-"""SentencePiece encoding and decoding as a shortest path through a transducer.
+"""SentencePiece encoding and decoding as a path through a transducer.
 
 The transducer spells text as pieces. Its states remember the last piece, because a
 merge model (BPE) accepts a sequence exactly when every two neighbours are what the
-model makes of their joined spelling. Arcs between such neighbours cost nothing, others are
-infinitely dear, and a character without a piece costs one for each byte it falls back
-to. The cheapest path in the tropical semiring (add along a path, take the least of
-several) is then the model's own encoding.
+model makes of their joined spelling. Only arcs between such neighbours are permitted. A shortest path over weighted
+arcs would find the model's own encoding; as all permitted paths cost the same, a search that goes back
+where no arc is permitted finds it too, without adding or comparing weights.
 """
 
 from __future__ import annotations
