@@ -16,6 +16,7 @@ Plain Parquet has no transactions: allow one writer per table at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,18 @@ from tidemark.operators.dedup import first_arrival
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table (any file system Hadoop can reach)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, place = _file_system(spark, path), _path(spark, path)
+    if not fs.exists(place):
         return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(place))
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 #: Columns that break ties inside a cluster key when ranges are cut.
@@ -99,21 +106,54 @@ def append_new_events(df: DataFrame, path: str, *, schema: StructType, id_col: s
         batch.unpersist()
 
 
+def replace_days(df: DataFrame, path: str, staging_path: str, *, schema: StructType,
+                 partition_col: str = "partition_date",
+                 cluster_cols: Sequence[str] = ("source_table", "business_key")) -> None:
+    """Replace every row of the days in ``df`` by its rows; other days are not touched.
+
+    The rows are staged whole first (one job cannot read and overwrite the same path), then swapped in
+    with a dynamic partition overwrite. If a job dies during the swap, its rows are still staged:
+    :func:`finish_replacing` completes it. Call that before reading the table for ``df``.
+    """
+    draft = f"{staging_path}/{uuid.uuid4().hex[:12]}"
+    write_clustered(df, draft, partition_col=partition_col, cluster_cols=cluster_cols)
+    _swap_in(df.sparkSession, draft, path, schema, partition_col, cluster_cols)
+    _file_system(df.sparkSession, draft).delete(_path(df.sparkSession, draft), True)
+
+
+def finish_replacing(spark: SparkSession, path: str, staging_path: str, *, schema: StructType,
+                     partition_col: str = "partition_date",
+                     cluster_cols: Sequence[str] = ("source_table", "business_key")) -> int:
+    """Complete the swaps that earlier jobs began; returns their number.
+
+    Rows staged only in part are left alone: their swap had not begun.
+    """
+    if not table_exists(spark, staging_path):
+        return 0
+    fs, done = _file_system(spark, staging_path), 0
+    for status in fs.listStatus(_path(spark, staging_path)):
+        name = status.getPath().getName()
+        if not name.startswith("_") and fs.exists(_path(spark, f"{staging_path}/{name}/_SUCCESS")):
+            _swap_in(spark, f"{staging_path}/{name}", path, schema, partition_col, cluster_cols)
+            fs.rename(_path(spark, f"{staging_path}/{name}"), _path(spark, f"{staging_path}/_swapped-{name}"))
+            done += 1
+    return done
+
+
+def _swap_in(spark: SparkSession, draft: str, path: str, schema: StructType, partition_col: str,
+             cluster_cols: Sequence[str]) -> None:
+    write_clustered(spark.read.schema(schema).parquet(draft), path, partition_col=partition_col,
+                    cluster_cols=cluster_cols, mode="overwrite", dynamic_overwrite=True)
+
+
 def rebuild_days(spark: SparkSession, path: str, days: Sequence, staging_path: str, *,
                  schema: StructType, id_col: str = "event_id", partition_col: str = "partition_date",
                  cluster_cols: Sequence[str] = ("source_table", "business_key"),
                  first_by: str = "ingested_at", tie_by: str = "event_timestamp") -> None:
-    """Replace every row of ``days`` by one row per event id (earliest ``first_by``).
-
-    Other days are not touched. The rebuilt rows are staged first (reading
-    and overwriting one path in the same job is not allowed), then swapped in
-    with a dynamic partition overwrite, which replaces exactly the staged days.
-    """
+    """Replace every row of ``days`` by one row per event id (earliest ``first_by``)."""
+    layout = {"schema": schema, "partition_col": partition_col, "cluster_cols": cluster_cols}
+    finish_replacing(spark, path, staging_path, **layout)
     chosen = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(list(days)))
     deduped = first_arrival(chosen, key=id_col, arrival=first_by, tie=tie_by, count_col=None) \
         .select(*schema.fieldNames())
-    write_clustered(deduped, staging_path, partition_col=partition_col,
-                    cluster_cols=cluster_cols, mode="overwrite")
-    staged = spark.read.schema(schema).parquet(staging_path)
-    write_clustered(staged, path, partition_col=partition_col, cluster_cols=cluster_cols,
-                    mode="overwrite", dynamic_overwrite=True)
+    replace_days(deduped, path, staging_path, **layout)

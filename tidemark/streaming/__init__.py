@@ -1,9 +1,9 @@
-"""Structured Streaming: the change-stream ingest and the file-driven bronze load."""
+"""Structured Streaming: the change-stream ingest and the file-driven bronze and gold loads."""
 
 from tidemark.streaming.bronze import start_bronze_load
 from tidemark.streaming.ingest import (
-    StreamIngest, drop_stream_redeliveries, ingest_stream, start_ingest, start_late_rows,
+    StreamIngest, close_windows, daily_ledger, fold_late_events, ingest_totals, start_ingest,
 )
+from tidemark.streaming.late import start_late_rows
 
-__all__ = ["start_bronze_load", "StreamIngest", "drop_stream_redeliveries", "ingest_stream", "start_ingest",
-           "start_late_rows"]
+__all__ = ["start_late_rows", "start_bronze_load", "StreamIngest", "close_windows", "daily_ledger", "fold_late_events", "ingest_totals", "start_ingest"]
