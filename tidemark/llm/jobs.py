@@ -7,11 +7,13 @@ their rows. Models learn from labelled documents outside a fixed quarter that is
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (contamination, language, license_digests, main_text, piece_transducer, quality, simhash,
+from tidemark.llm import (alignment, contamination, language, license_digests, main_text, piece_transducer, quality, sharding, simhash,
                           token_files, toxicity)
 from tidemark.session import run_dir
 
@@ -84,3 +86,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     return language.identify(docs, language.fit(docs.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents into eight equal shards and read back where each one lies; also its shard among nine."""
+    folder = f"{run_dir(spark, 'shards')}/rows"
+    sharding.write_shards(table(spark, tables_dir, "documents"), folder, dict.fromkeys(range(8), 1.0))
+    text = F.coalesce("row.text", F.lit(""))
+    return sharding.read_shards(spark, folder).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot",
+        sharding.rendezvous_shard(F.col("row.doc_id"), dict.fromkeys(range(9), 1.0)).alias("grown_shard"))
+
+
+def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens, groups and links of every document under two tokenizers, and a digest of its groups."""
+    linked = alignment.link_statistics(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                       tokenizer_path("piece_bpe_32k.model"))
+
+    def digest(batches):
+        for batch in batches:
+            groups = [sha256(g.encode()).hexdigest() if g else "" for g in alignment.spelled_groups(batch)]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].astype("Int64"), "n_a": batch["a_ids"].str.len(), "n_b": batch["b_ids"].str.len(),
+                "n_groups": [g[-1] + 1 if len(g) else 0 for g in batch["a_groups"]], "n_links": batch["n_links"],
+                "n_best": batch["n_best"], "count_sum": batch["count_sum"], "groups_sha256": groups})
+
+    return linked.mapInPandas(digest, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+                                      "count_sum bigint, groups_sha256 string")
