@@ -109,7 +109,7 @@ class TokenizerPair:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        letters = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(set(range(256)) - set(shown))}
+        letters = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
         self.a_bytes = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab().items():
             self.a_bytes[i] = bytes(map(letters.get, token)) if all(c in letters for c in token) else token.encode()
