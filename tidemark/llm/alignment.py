@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,13 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.llm.texts import pieces
+from tidemark.llm.token_files import WordEncoder
 from tidemark.session import run_dir
 
+#: Words whose ids a Python worker remembers for each tokenizer.
+MEMORY = 200_000
 #: Entries of a product that are held at once before equal ones are summed.
 PRODUCT_ENTRIES = 4_000_000
 
@@ -41,14 +44,14 @@ class Rows:
     @classmethod
     def summed(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Rows:
         """A matrix from single entries, equal places summed; columns ascend within a row."""
-        order = np.lexsort((columns, rows))
-        rows, columns, values = rows[order], columns[order], values[order]
-        first = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1])][:len(rows)])
-        sums = np.add.reduceat(values, first) if len(first) else values
-        return cls(np.searchsorted(rows[first], np.arange(n_rows + 1)), columns[first], sums)
-
-    def transposed(self, n_columns: int) -> Rows:
-        return Rows.summed(self.columns, self.row_of_entries(), self.values, n_columns)
+        if not len(rows):
+            return cls(np.zeros(n_rows + 1, np.int64), columns, values)
+        place = rows * (int(columns.max()) + 1) + columns
+        if (place[1:] < place[:-1]).any():
+            order = np.argsort(place)
+            place, rows, columns, values = place[order], rows[order], columns[order], values[order]
+        first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        return cls(np.searchsorted(rows[first], np.arange(n_rows + 1)), columns[first], np.add.reduceat(values, first))
 
     def row_of_entries(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
@@ -101,30 +104,78 @@ def shared_pairs(text_of_a: np.ndarray, a_ids: np.ndarray, a_group: np.ndarray,
     return pd.concat(parts, ignore_index=True)
 
 
+class PieceWords:
+    """Ids of whole texts from a SentencePiece model, which sees each distinct word once.
+
+    No piece holds a space after another character, so the pieces of a text cut at its single spaces are those of its
+    words. Texts with other runs of spaces are encoded whole.
+    """
+
+    def __init__(self, piece_file: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        spelled = map(self.model.id_to_piece, range(self.model.vocab_size()))
+        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
+                      for i, p in enumerate(spelled)]
+        self.size = np.array(list(map(len, self.bytes)))
+        self.by_word = not any(b" " in p.lstrip(b" ") for p in self.bytes)
+        self.known: dict[str, bytes | None] = {}
+
+    def _spelled(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text as bytes, or None where they do not spell a space and the text."""
+        found = self.model.encode(texts, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        ends = np.cumsum([0, *map(len, found)])
+        wanted = [b" " + t.encode("utf-8", "replace") for t in texts]
+        lengths = np.diff(np.r_[0, np.cumsum(self.size[ids])][ends])
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        parts = [packed[i:j] for i, j in zip(ends, ends[1:])]
+        spelled = list(map(self.bytes.__getitem__, ids.tolist()))
+        if (lengths == list(map(len, wanted))).all() and b"".join(spelled) == b"".join(wanted):
+            return parts
+        return [part if b"".join(spelled[i // 4:j // 4]) == text else None
+                for part, text, i, j in zip(parts, wanted, ends, ends[1:])]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray | None]:
+        """Ids of each text, or None if they do not spell it byte for byte after a space."""
+        split = [t.split(" ") for t in texts]
+        fresh = {w for words in split for w in words if w not in self.known}
+        if len(self.known) + len(fresh) > MEMORY:
+            self.known.clear()
+            fresh = {w for words in split for w in words}
+        self.known.update(zip(fresh, self._spelled(list(fresh))))
+        for text, words in zip(texts, split):
+            if not self.by_word or "" in words:
+                found = self._spelled([text])[0]
+            else:
+                parts = list(map(self.known.__getitem__, words))
+                found = None if None in parts else b"".join(parts)
+            yield None if found is None else np.frombuffer(found, np.int32)
+
+
 class TokenizerPair:
     """A byte-level tokenizer (A) and a SentencePiece model (B) over the same bytes: a space and the text."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.a, self.b = WordEncoder(byte_file, MEMORY), PieceWords(piece_file)
+        self.a.tokenizer.encode_special_tokens = True
+        self.lossless = self.a.tokenizer.normalizer is None
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        letters = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
+        letters = {chr(b): b for b in shown} | {
+            chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        vocab = self.a.tokenizer.get_vocab()
+        self.a_bytes = [b""] * len(vocab)
+        for token, i in vocab.items():
             self.a_bytes[i] = bytes(map(letters.get, token)) if all(c in letters for c in token) else token.encode()
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))]
-        self.a_size, self.b_size = (np.array([len(t) for t in known]) for known in (self.a_bytes, self.b_bytes))
+        self.b_bytes = self.b.bytes
+        self.a_size, self.b_size = np.array(list(map(len, self.a_bytes))), self.b.size
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of A and B for each text, or None if it is empty or either side does not spell it byte for byte."""
-        a_all = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a in zip(texts, a_all):
-            a, b, spelled = a.ids, self.b.encode(text), b" " + text.encode("utf-8", "replace")
-            same = text and all(b"".join(map(known.__getitem__, ids)) == spelled
-                                for known, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-            yield (np.array(a, np.int64), np.array(b, np.int64)) if same else None
+        for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts)):
+            # without a normaliser, a byte-level tokenizer spells every text
+            same = text and b is not None and (self.lossless or b"".join(
+                map(self.a_bytes.__getitem__, a.tolist())) == b" " + text.encode("utf-8", "replace"))
+            yield (a.astype(np.int64), b.astype(np.int64)) if same else None
 
 
 @lru_cache(maxsize=1)

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
+
 
 def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     """The shard of ``key``: a shard of twice the weight gets twice the keys, one of weight 0 none.
@@ -52,6 +54,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
         return rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))
     rows = rows.select("row", "shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "file").agg(F.count("*").alias("n")).select(
-        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return rows.join(starts, "file").select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    starts = f"{run_dir(spark, 'shard-files')}/starts"
+    # written first: the optimizer then knows how small it is, and leaves the rows where they are
+    rows.groupBy("shard", "file").agg(F.count("*").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).write.parquet(starts)
+    return rows.join(spark.read.parquet(starts), "file").select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))

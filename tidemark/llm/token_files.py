@@ -38,8 +38,8 @@ class WordEncoder:
     space are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer_file: str, memory: int = MEMORY):
+        self.memory, self.tokenizer = memory, Tokenizer.from_file(tokenizer_file)
         size = self.tokenizer.get_vocab_size()
         self.type = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         self.starts_word = np.zeros(size, bool)
@@ -72,7 +72,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens around it."""
-        if len(self.known) > MEMORY:
+        if len(self.known) > self.memory:
             self.known.clear()
             self.marks.clear()
         split = [t.split(" ") for t in texts]
@@ -83,7 +83,9 @@ class WordEncoder:
             except TypeError:
                 yield self._whole(text)
                 continue
-            if not first or first[-1].isspace():
+            if not first:
+                yield np.frombuffer(found, self.type)
+            elif first[-1].isspace():
                 yield self._whole(text)
             else:
                 yield np.concatenate([self._whole(first), np.frombuffer(found, self.type)])
