@@ -29,8 +29,10 @@ from tidemark.session import run_dir
 
 #: Words whose ids a Python worker remembers for each tokenizer.
 MEMORY = 200_000
+#: Characters that are aligned at once (or one longer text), and how many such pieces make a block.
+PIECE_CHARS, PIECES = 200_000, 5
 #: Entries of a product that are held at once before equal ones are summed.
-PRODUCT_ENTRIES = 4_000_000
+PRODUCT_ENTRIES = 1_000_000
 
 
 @dataclass
@@ -213,11 +215,11 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         pair, block = tokenizer_pair(byte_file, piece_file), TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, texts = batch["id"], batch["text"].tolist()
-            for start, end in pieces(texts):
+            for n, (start, end) in enumerate(pieces(texts, PIECE_CHARS)):
                 out = _aligned(pair, texts[start:end])
                 out.insert(0, "doc_id", ids[start:end].astype("Int64").values)
-                yield out.assign(block=block)
-                block += 1
+                yield out.assign(block=block + n // PIECES)
+            block += n // PIECES + 1
 
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text")) \
         .mapInPandas(run, f"{_ALIGNED}, block bigint")
@@ -242,15 +244,16 @@ def link_statistics(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
     the highest count of all pairs with its A id) and ``count_sum`` (counts summed over the links).
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "alignment")
-    align_texts(docs, byte_file, piece_file).write.option("compression", "zstd").parquet(f"{folder}/aligned")
+    align_texts(docs, byte_file, piece_file).write.options(**{"compression": "zstd", "parquet.block.size": 32 << 20}).parquet(f"{folder}/aligned")
     aligned = spark.read.parquet(f"{folder}/aligned")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Texts of each id pair, summed within a block."""
         for batch in batches:
             for block, texts in batch.groupby("block"):
-                found = _pairs(texts).groupby(["a", "b"], as_index=False).size()
-                yield found.rename(columns={"size": "n"}).assign(block=block)
+                found = _pairs(texts)
+                pairs, n = np.unique(found["a"].to_numpy() << 32 | found["b"].to_numpy(), return_counts=True)
+                yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n, "block": block})
 
     aligned.mapInPandas(count, "a int, b int, n bigint, block bigint").write.option("compression", "zstd") \
         .parquet(f"{folder}/pairs")
