@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import WordTable, letter_words, pieces
+from tidemark.session import run_dir
 
 UNKNOWN = "und"
 #: Lengths of the character n-grams that unseen words back off to, longest first.
@@ -91,9 +92,11 @@ def fit(docs: DataFrame, max_rows: int = 1000) -> LanguageModel:
     A text's doc_id decides by its hash whether it is in the sample. Rows without a language are left out.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    shares = known.groupBy("lang").agg((F.lit(max_rows) / F.count("*")).alias("share"))
+    shares = f"{run_dir(docs.sparkSession, 'languages')}/shares"
+    # written first: the optimizer then sends these few rows to the texts, and no text moves before it is chosen
+    known.groupBy("lang").agg((F.lit(max_rows) / F.count("*")).alias("share")).write.parquet(shares)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(shares, "lang").where(place < F.col("share")).orderBy("doc_id").toPandas()
+    sample = known.join(docs.sparkSession.read.parquet(shares), "lang").where(place < F.col("share")).orderBy("doc_id").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

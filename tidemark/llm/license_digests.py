@@ -12,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A line that names a copyright holder or its changing address or reserves rights, not one that mentions the notice.
-_COPYRIGHT_LINE = (r"(?i)^\W*((portions )?copyright\W+(\(c\)|©|\d{4}).*|(©|\(c\)).*|all rights reserved\W*"
+#: A line that names a copyright holder or its changing address or reserves rights, not one that mentions the notice,
+#: nor a clause that is numbered (c).
+_COPYRIGHT_LINE = (r"(?i)^\W*((portions )?copyright\W+(\(c\)|©|\d{4}).*|©.*|\(c\)\W*(\d{4}|<year>|by ).*|all rights reserved\W*"
                    r"|(51 Franklin St|59 Temple Pl|675 Mass).*|https?://fsf\.org\W*)$")
 #: Lines over which a notice may run.
 NOTICE_LINES = 3
@@ -76,5 +77,5 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_set(F.when(F.col("whole"), F.col("licence")))).alias("licences"),
                   F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")))
     none = F.array().cast("array<string>")
-    return docs.select("doc_id").join(found, F.col("doc_id") == F.col("id"), "left").select(
+    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", F.coalesce("licences", none).alias("licences"), F.coalesce("notices", none).alias("notices"))

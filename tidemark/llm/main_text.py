@@ -72,6 +72,10 @@ class BlockReader(HTMLParser):
         self.open.append((tag, tuple(names), label))
         self.silent += tag in SILENT
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Anything in ``<![`` is a comment up to the next ``>``, or to the end of the page, as in browsers."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))

@@ -146,6 +146,12 @@ class PieceTransducer:
             self.known[word] = b"".join(map(self._spell, self._stretches(SPACE + word.replace(" ", SPACE))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
+    def forget(self) -> None:
+        """Give back the memory of words, so that later tasks of the same worker have it."""
+        self.known.clear()
+        self.spelt.clear()
+        self.neighbours.clear()
+
     def decode(self, ids) -> str:
         """Text of piece ids, without the space that encoding puts in front."""
         text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
@@ -173,6 +179,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 found = [machine.encode(t) for t in texts[a:b]]
                 yield pd.DataFrame({"doc_id": ids[a:b], "piece_ids": found, "n_pieces": [len(x) for x in found],
                                     "restored": [machine.decode(x.tolist()) == t for x, t in zip(found, texts[a:b])]})
+        machine.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(

@@ -143,15 +143,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
             with store.open_output_stream(f"{plain}.{ending}") as out:
                 out.write(numbers.tobytes())
         if ids:
-            yield pd.DataFrame({"part": [name], "first_doc": ids[0], "n_docs": len(ids), "n_tokens": offsets[-1],
+            yield pd.DataFrame({"part": [name], "first_doc": ids[0], "last_doc": ids[-1], "n_docs": len(ids), "n_tokens": offsets[-1],
                                 "token_bytes": encoder.type.itemsize})
 
     ordered = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1).cast("bigint")).alias("doc_id"),
                           F.coalesce("text", F.lit("")).alias("text"))
     parts = ordered.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id").mapInPandas(
-        run, "part string, first_doc bigint, n_docs bigint, n_tokens bigint, token_bytes int")
+        run, "part string, first_doc bigint, last_doc bigint, n_docs bigint, n_tokens bigint, token_bytes int")
     parts.write.parquet(f"{path}/written")
-    before = Window.orderBy("first_doc", "part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("first_doc", "last_doc", "part").rowsBetween(Window.unboundedPreceding, -1)
     spark.read.parquet(f"{path}/written").withColumn(
         "base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).write.parquet(f"{path}/manifest")
     return spark.read.parquet(f"{path}/manifest")
