@@ -7,6 +7,8 @@ full outer join of two aggregates.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,49 @@ def hashed(df: DataFrame, group: Column, *parts: Column) -> DataFrame:
     return df.select(group.alias("region"), row_hash(*parts).alias("row_hash"))
 
 
+def checksum_tree(source: DataFrame, target: DataFrame, staging_path: str, depth: int = 3) -> DataFrame:
+    """Find the rows that differ between two large tables by comparing checksums from coarse to fine groups.
+
+    Both sides hold ``id`` and ``row_hash``. A row's path is the first ``depth`` hex digits of the MD5 of its id, and a
+    node holds the rows whose path starts with its ``prefix``. The root is compared, then the children of every node
+    that differs. Only in the finest nodes that differ are single rows compared: ``order_ids`` lists those that are on one side
+    only or have different hashes. Rows are written once under ``staging_path``, sorted by path, so the last step
+    reads little more than the nodes it needs.
+    """
+    rows = source.select("id", "row_hash", F.lit(True).alias("is_source")).unionByName(
+        target.select("id", "row_hash", F.lit(False).alias("is_source")))
+    path = F.substring(F.md5(F.encode("id", "UTF-8")), 1, depth)
+    rows.withColumn("path", path).repartitionByRange("path", "id").sortWithinPartitions("path") \
+        .write.parquet(f"{staging_path}/rows")
+    rows = source.sparkSession.read.parquet(f"{staging_path}/rows")
+    src = F.col("is_source")
+    finest = rows.groupBy("path").agg(
+        F.count_if(src).alias("source_rows"), F.count_if(~src).alias("target_rows"),
+        checksum_sum(F.when(src, F.col("row_hash"))).alias("source_checksum"),
+        checksum_sum(F.when(~src, F.col("row_hash"))).alias("target_checksum"))
+    names = finest.columns[1:]
+    prefixes = F.explode(F.transform(F.sequence(F.lit(0), F.lit(depth)), lambda n: F.substring("path", F.lit(1), n)))
+    # at most 16 ** depth nodes, and as many again above them
+    sums = {row["prefix"]: row for row in finest.select(prefixes.alias("prefix"), *names).groupBy("prefix").agg(
+        *[F.sum(c).cast(finest.schema[c].dataType).alias(c) for c in names]).collect()}
+
+    def matches(prefix: str) -> bool:
+        node = sums[prefix]
+        return node["source_rows"] == node["target_rows"] and node["source_checksum"] == node["target_checksum"]
+
+    compared = [p for p in sums if not any(matches(p[:n]) for n in range(len(p)))]
+    open_nodes = [p for p in compared if len(p) == depth and not matches(p)]
+    differing = rows.where(F.col("path").isin(open_nodes)).groupBy("path", "id").agg(
+        F.count_if(src).alias("s"), F.count_if(~src).alias("t"), F.min("row_hash").alias("low"), F.max("row_hash").alias("high")) \
+        .where("s != t or low != high").groupBy(F.col("path").alias("prefix")).agg(
+            F.sort_array(F.collect_list("id")).alias("order_ids"))
+    kinds = ", ".join(f"{c} {finest.schema[c].dataType.simpleString()}" for c in names)
+    nodes = source.sparkSession.createDataFrame(
+        [(p, *[sums[p][c] for c in names], matches(p)) for p in compared] or [("", 0, 0, Decimal(0), Decimal(0), True)],
+        f"prefix string, {kinds}, matches boolean")
+    return nodes.join(differing, "prefix", "left")
+
+
 def row_differences(source: DataFrame, target: DataFrame, key: str, compare: list[str],
                     report: list[str]) -> DataFrame:
     """Keys missing on one side or differing in any ``compare`` column.

@@ -15,13 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.checksums import row_hash
 from tidemark.functions.timestamps import utc_date
 from tidemark.operators.canonical import to_canonical
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
-from tidemark.operators.reconcile import SOURCE_MEMBERS, repair_events, source_rows
+from tidemark.operators.reconcile import SOURCE_MEMBERS, checksum_tree, repair_events, source_rows
+from tidemark.operators.service_level import hourly_lags, rolling_service_level
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, run_backfill
 from tidemark.plans.layers import assertion_report, bronze_increment, load_bronze, refresh_layers
-from tidemark.plans.reports import DEFAULT_NOW
+from tidemark.plans.reports import DEFAULT_NOW, current_order_rows, source_order_rows
 from tidemark.plans.validation import default_target_date, utc_instant, validation_report, validation_scope
 from tidemark.schemas import (
     BRONZE_COLUMNS, BRONZE_EVENT, CURRENT_STATE, ORDERS_DAILY, RAW_EVENT, RAW_EVENT_COLUMNS,
@@ -174,6 +176,21 @@ def repair_from_source(spark: SparkSession, tables_dir: str, snapshot_at="2026-0
     return repairs.select("source_table", "business_key", "operation", "event_timestamp", "payload_json")
 
 
+def reconcile_order_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the orders that drifted from the source by checksums of ever finer groups."""
+    columns = [F.col(c) for c in ("order_id", "amount", "status")]
+    source, target = (orders(spark, tables_dir).select(F.col("order_id").cast("string").alias("id"), row_hash(*columns).alias(
+        "row_hash")) for orders in (source_order_rows, current_order_rows))
+    return checksum_tree(source, target, run_dir(spark, "reconcile-tree"))
+
+
+def rolling_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly summaries of the ingestion lag; return its 95th percentile over every seven days, from them alone."""
+    path = f"{run_dir(spark, 'lag-summaries')}/hours"
+    hourly_lags(read_raw_events(spark, table_path(tables_dir, "raw_events"))).write.parquet(path)
+    return rolling_service_level(spark.read.parquet(path))
+
+
 def _assertions_table(spark: SparkSession, report: dict, layer: str, path: str) -> None:
     rows = [(layer, "unique_key", None, int(report["unique_violations"]))] + [
         (layer, "not_null", col, int(n)) for col, n in report["null_counts"].items()]

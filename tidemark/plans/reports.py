@@ -342,7 +342,7 @@ def load_validation_alerts(spark: SparkSession, tables_dir: str, now="2026-03-21
 
 # -- reconciliation ---------------------------------------------------------------
 
-def _order_target(spark, tables_dir):
+def current_order_rows(spark, tables_dir):
     live = orders_current(spark, tables_dir) \
         .select("business_key", parse_json_document(F.col("payload")).alias("_doc"))
     doc = F.col("_doc")
@@ -354,7 +354,7 @@ def _order_target(spark, tables_dir):
     )
 
 
-def _order_source(spark, tables_dir):
+def source_order_rows(spark, tables_dir):
     src = read_source_orders(spark, table_path(tables_dir, "source_orders"))
     return src.select(F.col("order_id").cast("string").alias("order_id"), "region",
                       F.col("amount").cast("decimal(18,2)").alias("amount"), "status")
@@ -362,7 +362,7 @@ def _order_source(spark, tables_dir):
 
 def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and checksums of current orders against the source, per region."""
-    src, tgt = _order_source(spark, tables_dir), _order_target(spark, tables_dir)
+    src, tgt = source_order_rows(spark, tables_dir), current_order_rows(spark, tables_dir)
     return checksum_by_group(
         hashed(src, F.col("region"), F.col("order_id"), F.col("amount"), F.col("status")),
         hashed(tgt, F.col("region"), F.col("order_id"), F.col("amount"), F.col("status")))
@@ -426,7 +426,7 @@ def orders_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders missing on one side or differing in amount, status or region."""
-    return row_differences(_order_source(spark, tables_dir), _order_target(spark, tables_dir),
+    return row_differences(source_order_rows(spark, tables_dir), current_order_rows(spark, tables_dir),
                            "order_id", compare=["amount", "status", "region"],
                            report=["amount", "status"]) \
         .select("order_id", "issue", "source_amount", "target_amount", "source_status",

@@ -17,7 +17,7 @@ Plain Parquet has no transactions: allow one writer per table at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +49,19 @@ EVENT_SPLIT_COLUMNS = ("event_timestamp", "event_id")
 def write_clustered(df: DataFrame, path: str, *, partition_col: str | None,
                     cluster_cols: Sequence[str] = (), mode: str = "append",
                     dynamic_overwrite: bool = False,
-                    split_cols: Sequence[str] | None = None) -> None:
+                    split_cols: Sequence[str] | None = None,
+                    arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col`` and sorted by ``cluster_cols``.
 
     ``split_cols`` (default: event time and id when present) extend the range
-    key so one heavy cluster key can be cut into several tasks.
+    key so one heavy cluster key can be cut into several tasks. ``arrange`` deals and sorts the rows in another way.
     """
     if split_cols is None:
         split_cols = [c for c in EVENT_SPLIT_COLUMNS if c in df.columns and c not in cluster_cols]
     order = ([partition_col] if partition_col else []) + list(cluster_cols) + list(split_cols)
     laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    if arrange:
+        laid_out = arrange(df)
     writer = laid_out.write.mode(mode)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -108,7 +111,8 @@ def append_new_events(df: DataFrame, path: str, *, schema: StructType, id_col: s
 
 def replace_days(df: DataFrame, path: str, staging_path: str, *, schema: StructType,
                  partition_col: str = "partition_date",
-                 cluster_cols: Sequence[str] = ("source_table", "business_key")) -> None:
+                 cluster_cols: Sequence[str] = ("source_table", "business_key"),
+                 arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace every row of the days in ``df`` by its rows; other days are not touched.
 
     The rows are staged whole first (one job cannot read and overwrite the same path), then swapped in
@@ -116,8 +120,8 @@ def replace_days(df: DataFrame, path: str, staging_path: str, *, schema: StructT
     :func:`finish_replacing` completes it. Call that before reading the table for ``df``.
     """
     draft = f"{staging_path}/{uuid.uuid4().hex[:12]}"
-    write_clustered(df, draft, partition_col=partition_col, cluster_cols=cluster_cols)
-    _swap_in(df.sparkSession, draft, path, schema, partition_col, cluster_cols)
+    write_clustered(df, draft, partition_col=partition_col, cluster_cols=cluster_cols, arrange=arrange)
+    _swap_in(df.sparkSession, draft, path, schema, partition_col, cluster_cols, arrange)
     _file_system(df.sparkSession, draft).delete(_path(df.sparkSession, draft), True)
 
 
@@ -141,9 +145,18 @@ def finish_replacing(spark: SparkSession, path: str, staging_path: str, *, schem
 
 
 def _swap_in(spark: SparkSession, draft: str, path: str, schema: StructType, partition_col: str,
-             cluster_cols: Sequence[str]) -> None:
+             cluster_cols: Sequence[str], arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     write_clustered(spark.read.schema(schema).parquet(draft), path, partition_col=partition_col,
-                    cluster_cols=cluster_cols, mode="overwrite", dynamic_overwrite=True)
+                    cluster_cols=cluster_cols, mode="overwrite", dynamic_overwrite=True, arrange=arrange)
+
+
+def clear_days(spark: SparkSession, path: str, days: Sequence, *, schema: StructType,
+               partition_col: str = "partition_date") -> None:
+    """Leave no row in the given days of a table, which a dynamic overwrite cannot do."""
+    rest = StructType([f for f in schema.fields if f.name != partition_col])
+    for day in days:
+        if table_exists(spark, f"{path}/{partition_col}={day}"):
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
 
 
 def rebuild_days(spark: SparkSession, path: str, days: Sequence, staging_path: str, *,
