@@ -90,10 +90,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents into eight equal shards and read back where each one lies; also its shard among nine."""
-    folder = f"{run_dir(spark, 'shards')}/rows"
-    sharding.write_shards(table(spark, tables_dir, "documents"), folder, dict.fromkeys(range(8), 1.0))
+    docs, folder = table(spark, tables_dir, "documents"), f"{run_dir(spark, 'shards')}/rows"
+    sharding.write_shards(docs, folder, dict.fromkeys(range(8), 1.0))
     text = F.coalesce("row.text", F.lit(""))
-    return sharding.read_shards(spark, folder).select(
+    return sharding.read_shards(spark, folder, docs.schema).select(
         "row.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot",
         sharding.rendezvous_shard(F.col("row.doc_id"), dict.fromkeys(range(9), 1.0)).alias("grown_shard"))

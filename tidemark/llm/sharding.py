@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tidemark.session import run_dir
 
@@ -44,14 +45,12 @@ def write_shards(docs: DataFrame, path: str, weights: Mapping[int, float], key:
                 rendezvous_shard(F.col(key), weights).alias("shard")).write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written rows: ``row``, ``shard`` and ``slot``, their place in the shard from 0 without gaps.
+def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The written rows, which had ``columns``: ``row``, ``shard`` and ``slot``, their place in the shard from 0 without gaps.
 
     A row's slot is the number of rows in earlier files of its shard plus its own place in its file.
     """
-    rows = spark.read.parquet(path)
-    if "shard" not in rows.columns:  # an empty table has no folder for any shard
-        return rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))
+    rows = spark.read.schema(StructType().add("row", columns).add("shard", IntegerType())).parquet(path)
     rows = rows.select("row", "shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = f"{run_dir(spark, 'shard-files')}/starts"
