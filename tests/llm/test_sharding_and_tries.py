@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.alignment import TokenizerPair, group_numbers, link_statistics, spelled_groups
+from tidemark.llm.alignment import TokenizerPair, group_numbers, link_statistics, spelled_groups, unpacked
 from tidemark.llm.conversation_trie import prefix_trie
 from tidemark.llm.sharding import read_shards, rendezvous_shard, write_shards
 
@@ -80,7 +80,9 @@ def test_groups_begin_where_both_sides_end(spark):
 def test_links_equal_a_count_of_all_pairs(spark, odd_docs, no_docs):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     pair = TokenizerPair(*files)
-    found = link_statistics(odd_docs, *files).toPandas().set_index("doc_id")
+    found = link_statistics(odd_docs, *files).toPandas()
+    spelled = dict(zip(found["doc_id"], spelled_groups(found)))
+    found = found[["doc_id", "n_links", "n_best", "count_sum"]].join(unpacked(found)).set_index("doc_id")
     links = {}
     for row in odd_docs.collect():
         ids = next(iter(pair.encode([row.text or ""])))
@@ -101,5 +103,4 @@ def test_links_equal_a_count_of_all_pairs(spark, odd_docs, no_docs):
         assert (row.n_links, row.n_best, row.count_sum) == (
             len(one), sum(counts[x] == best[x[0]] for x in one), sum(counts[x] for x in one))
     assert len(found) == odd_docs.count() and link_statistics(no_docs, *files).count() == 0
-    spelled = dict(zip(found.index, spelled_groups(found.reset_index())))
     assert spelled[1] == "" and spelled[7] == "|".join(",".join(map(str, found.loc[7, side])) for side in ("a_ids", "b_ids"))

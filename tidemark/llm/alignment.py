@@ -186,7 +186,7 @@ def tokenizer_pair(byte_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_file, piece_file)
 
 
-_ALIGNED = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>"
+_ALIGNED = "doc_id bigint, a_ids binary, b_ids binary, a_starts binary, b_starts binary"
 _LISTS = ["a_ids", "b_ids", "a_groups", "b_groups"]
 
 
@@ -205,8 +205,22 @@ def _aligned(pair: TokenizerPair, texts: list[str]) -> pd.DataFrame:
                          "a_groups": own(a_groups, a_ends), "b_groups": own(b_groups, b_ends)})
 
 
+def packed(aligned: pd.DataFrame) -> pd.DataFrame:
+    """Ids as little-endian 32-bit numbers and, for every token, a byte that is 1 where it starts a group."""
+    return pd.DataFrame({name: [x.astype("<i4").tobytes() for x in map(np.asarray, aligned[name])] for name in _LISTS[:2]} | {
+        name.replace("groups", "starts"): [np.diff(np.asarray(x, np.int64), prepend=-1).astype(np.uint8).tobytes() for x in aligned[name]]
+        for name in _LISTS[2:]})
+
+
+def unpacked(texts: pd.DataFrame) -> pd.DataFrame:
+    """``a_ids, b_ids, a_groups, b_groups`` as numbers, from packed columns."""
+    return pd.DataFrame({name: [np.frombuffer(x, "<i4") for x in texts[name]] for name in _LISTS[:2]} | {
+        name: [np.cumsum(np.frombuffer(x, np.uint8), dtype=np.int64) - 1 for x in texts[name.replace("groups", "starts")]]
+        for name in _LISTS[2:]})
+
+
 def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Token ids of every text by both tokenizers, the group of every token, and a ``block`` number.
+    """Token ids of every text by both tokenizers, where groups start (see :func:`packed`), and a ``block`` number.
 
     Null and empty texts, and those that a tokenizer changes (a text with U+2581, say), have no tokens.
     A block is a stretch of about a million characters. Ids may be null or repeat.
@@ -216,7 +230,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         for batch in batches:
             ids, texts = batch["id"], batch["text"].tolist()
             for n, (start, end) in enumerate(pieces(texts, PIECE_CHARS)):
-                out = _aligned(pair, texts[start:end])
+                out = packed(_aligned(pair, texts[start:end]))
                 out.insert(0, "doc_id", ids[start:end].astype("Int64").values)
                 yield out.assign(block=block + n // PIECES)
             block += n // PIECES + 1
@@ -226,8 +240,8 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
 
 def _pairs(texts: pd.DataFrame) -> pd.DataFrame:
-    """:func:`shared_pairs` of aligned texts, numbered as they come."""
-    texts = texts.reset_index(drop=True)
+    """:func:`shared_pairs` of packed texts, numbered as they come."""
+    texts = unpacked(texts)
     n_groups = np.r_[0, np.cumsum([g[-1] + 1 if len(g) else 0 for g in texts["a_groups"]])][:-1]
     if not texts["a_ids"].str.len().sum():
         return pd.DataFrame({name: np.zeros(0, np.int64) for name in ("text", "a", "b", "n")})
@@ -273,12 +287,12 @@ def link_statistics(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         add_up, f"{_ALIGNED}, n_links bigint, n_best bigint, count_sum bigint")
 
 
-def spelled_groups(aligned: pd.DataFrame) -> list[str]:
-    """Each text's groups as ``a1,a2|b1;a3|b2``: the ids of both sides, in order."""
+def spelled_groups(texts: pd.DataFrame) -> list[str]:
+    """Each packed text's groups as ``a1,a2|b1;a3|b2``: the ids of both sides, in order."""
     def sides(ids: np.ndarray, groups: np.ndarray) -> list[str]:
         words = list(map(str, ids.tolist()))
         cuts = np.searchsorted(groups, np.arange(groups[-1] + 2)).tolist()
         return [words[i] if j == i + 1 else ",".join(words[i:j]) for i, j in zip(cuts, cuts[1:])]
 
     return [";".join(map("|".join, zip(sides(row.a_ids, row.a_groups), sides(row.b_ids, row.b_groups))))
-            if len(row.a_ids) else "" for row in aligned.itertuples()]
+            if len(row.a_ids) else "" for row in unpacked(texts).itertuples()]

@@ -108,8 +108,8 @@ def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
         for batch in batches:
             groups = [sha256(g.encode()).hexdigest() if g else "" for g in alignment.spelled_groups(batch)]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_a": batch["a_ids"].str.len(), "n_b": batch["b_ids"].str.len(),
-                "n_groups": [g[-1] + 1 if len(g) else 0 for g in batch["a_groups"]], "n_links": batch["n_links"],
+                "doc_id": batch["doc_id"].astype("Int64"), "n_a": batch["a_starts"].str.len(), "n_b": batch["b_starts"].str.len(),
+                "n_groups": [starts.count(1) for starts in batch["a_starts"]], "n_links": batch["n_links"],
                 "n_best": batch["n_best"], "count_sum": batch["count_sum"], "groups_sha256": groups})
 
     return linked.mapInPandas(digest, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
