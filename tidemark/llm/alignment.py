@@ -171,6 +171,11 @@ class TokenizerPair:
         self.b_bytes = self.b.bytes
         self.a_size, self.b_size = np.array(list(map(len, self.a_bytes))), self.b.size
 
+    def forget(self) -> None:
+        """Give back the memory of words, so that later tasks of the same worker have it."""
+        for known in (self.a.known, self.a.marks, self.b.known):
+            known.clear()
+
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of A and B for each text, or None if it is empty or either side does not spell it byte for byte."""
         for text, a, b in zip(texts, self.a.encode([" " + t for t in texts]), self.b.encode(texts)):
@@ -234,6 +239,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 out.insert(0, "doc_id", ids[start:end].astype("Int64").values)
                 yield out.assign(block=block + n // PIECES)
             block += n // PIECES + 1
+        pair.forget()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text")) \
         .mapInPandas(run, f"{_ALIGNED}, block bigint")
