@@ -52,7 +52,8 @@ def _is_invalid() -> Column:
     return F.col(ERROR).isNotNull() & (F.col(_DECODED_IN) >= 0)
 
 
-def _integer_member(value: Column, kind: Column) -> Column:
+def integer_value(value: Column, kind: Column) -> Column:
+    """A variant of the given JSON kind as a whole number: a number or digits in a string, else null."""
     number = F.try_variant_get(value, "$", "decimal(38,10)")
     text = F.try_variant_get(value, "$", "string")
     return (
@@ -100,7 +101,7 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
         "*",
         parse_timestamp_field(m["event_timestamp"], k["event_timestamp"]).alias("_event_ts"),
         parse_timestamp_field(m["ingested_at"], k["ingested_at"]).alias("_ingested_ts"),
-        _integer_member(m["schema_version"], k["schema_version"]).alias("_version"),
+        integer_value(m["schema_version"], k["schema_version"]).alias("_version"),
         strip_unicode_space(F.try_variant_get(m["business_key"], "$", "string")).alias("_key"),
         F.try_variant_get(m["operation"], "$", "string").alias("_operation"),
     )

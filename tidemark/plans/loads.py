@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.checksums import row_hash
 from tidemark.functions.timestamps import utc_date
 from tidemark.operators.canonical import to_canonical
+from tidemark.operators.decode import dead_letters, decode, valid_envelopes
 from tidemark.operators.layers import daily_rollup, entity_current_state, to_bronze
+from tidemark.operators.marts import daily_stock
 from tidemark.operators.reconcile import SOURCE_MEMBERS, checksum_tree, repair_events, source_rows
 from tidemark.operators.service_level import hourly_lags, rolling_service_level
+from tidemark.plans.erasure import forget_customers
 from tidemark.plans.ingest import DEDUP_WINDOW_SECONDS, as_instant, run_backfill
 from tidemark.plans.layers import assertion_report, bronze_increment, load_bronze, refresh_layers
+from tidemark.plans.replay import replay_dead_letters
 from tidemark.plans.reports import DEFAULT_NOW, current_order_rows, source_order_rows
 from tidemark.plans.validation import default_target_date, utc_instant, validation_report, validation_scope
 from tidemark.schemas import (
@@ -31,7 +35,9 @@ from tidemark.schemas import (
 from tidemark.sinks.records import publish_alerts
 from tidemark.session import run_dir
 from tidemark.sinks.events import append_new_events, rebuild_days, write_clustered
-from tidemark.sources.tables import read_export_lines, read_raw_events, read_table, table_path
+from tidemark.sources.tables import (
+    read_export_lines, read_messages, read_raw_events, read_source_customers, read_table, table_path,
+)
 
 
 def _read_raw_table(spark: SparkSession, path: str) -> DataFrame:
@@ -262,3 +268,35 @@ def validation_alerts(spark: SparkSession, tables_dir: str, now="2026-03-21 06:0
     """Run post-load validation and return the alert records it published."""
     _, alerts = _validate(spark, tables_dir, now, target_date)
     return alerts
+
+
+def stock_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily stock mart, partitioned by day, and return it."""
+    target = f"{run_dir(spark, 'stock')}/stock_daily"
+    mart = daily_stock(read_raw_events(spark, table_path(tables_dir, "raw_events")))
+    write_clustered(mart, target, partition_col="stock_date", cluster_cols=("sku",))
+    return spark.read.schema(mart.schema).parquet(target).select(*mart.columns)
+
+
+def recovered_letters(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, runs: int = 1) -> DataFrame:
+    """Replay the message stream's dead letters into a raw table; return what the last of ``runs`` appended."""
+    base = run_dir(spark, "replay")
+    decoded = decode(read_messages(spark, table_path(tables_dir, "bus_messages")))
+    letters = dead_letters(decoded, keep=("value", "arrival_ts")).drop("ts")
+    accepted = valid_envelopes(decoded).select("event_id")
+    for run in range(runs):
+        result = replay_dead_letters(letters, accepted, f"{base}/raw_events", f"{base}/left-{run}", now=now)
+    return result.appended
+
+
+def without_forgotten_customers(spark: SparkSession, tables_dir: str, requests: Sequence[int] = (51000001, 51000005)) -> DataFrame:
+    """A copy of the raw table after the personal data of forgotten customers was erased from it.
+
+    Forgotten are the customers in ``requests`` and those that the source no longer has.
+    """
+    base = run_dir(spark, "erasure")
+    target = f"{base}/raw_events"
+    write_clustered(read_raw_events(spark, table_path(tables_dir, "raw_events")).select(*RAW_EVENT_COLUMNS), target,
+                    partition_col="partition_date", cluster_cols=("source_table", "business_key"))
+    forget_customers(spark, target, f"{base}/staging", read_source_customers(spark, table_path(tables_dir, "source_customers")), requests)
+    return _read_raw_table(spark, target)

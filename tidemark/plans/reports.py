@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json import parse_json_document, parse_json_value
 from tidemark.functions.timestamps import wall_clock_as_utc
-from tidemark.operators import checks
+from tidemark.operators import audit, checks, marts
 from tidemark.operators.assertions import LAYER_ASSERTIONS, not_null_summary, unique_key_violations
 from tidemark.operators.canonical import to_canonical
 from tidemark.operators.decode import dead_letters as dead_letter_rows
@@ -403,6 +403,21 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_json_value(F.col("payload_json")).alias("payload"))
 
 
+def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail: every payload member of every source row that changed, with its old and new value."""
+    return audit.field_changes(_raw(spark, tables_dir))
+
+
+def lost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where a source row's history does not fit together, so that changes never arrived."""
+    return audit.history_gaps(_raw(spark, tables_dir))
+
+
+def settled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's cost against what was authorized, captured and refunded for it."""
+    return marts.order_settlement(_raw(spark, tables_dir))
+
+
 def orders_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with their customer's tier and region as they were when the order was placed."""
     raw = _raw(spark, tables_dir)
