@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import reports
+from tidemark.plans import loads, reports
 from tidemark.plans.sql import load
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (reports.reconcile_customers, "customer_checksums_by_region"),
     (reports.reconcile_order_rows, "order_row_differences"),
     (reports.load_validation_report, "load_validation_report"),
+    (reports.settled_orders, "order_settlement"),
+    (loads.stock_by_day, "stock_at_day_end"),
 ]
 SKIP_COLUMNS = {"checked_at", "hour_start", "gold_loaded_at"}
 
