@@ -235,3 +235,14 @@ def all_case_bodies():
     bodies += [body(schema_version=v) for v in (_MISSING, "2", 2.0, 2)]
     bodies += [body(event_timestamp=t) for t in TIMESTAMPS]
     return bodies
+
+
+def test_ids_are_found_without_spelling_out_payloads(spark):
+    # made-up envelopes: payloads of every JSON type
+    payloads = ['{"a": 1}', "{}", "[1]", "null", '"x"', "1", "true"]
+    body = ('{{"event_id": "e{0}", "event_timestamp": "2026-03-02T08:00:00Z", "source_table": "orders", "business_key": "1", '
+            '"operation": "update", "payload": {{}}, "schema_version": 1, "payload_before": {1}}}')
+    rows = [(bytearray(body.format(n, p).encode()),) for n, p in enumerate(payloads)]
+    found = valid_envelopes(decode(spark.createDataFrame(rows, "value binary"))).select("event_id")
+    assert sorted(r.event_id for r in found.collect()) == ["e0", "e1", "e3"]
+    assert "tojson" not in found._jdf.queryExecution().executedPlan().toString().replace("_", "").lower()

@@ -84,6 +84,28 @@ def kind_of_json_text(value: Column, text: Column) -> Column:
     )
 
 
+def kind_of_schema(value: Column, schema: Column) -> Column:
+    """:func:`json_kind` from a variant and its ``schema_of_variant`` text.
+
+    For members that should be scalars this is cheaper than their JSON text, which
+    is escaped anew for every string.
+    """
+    return (
+        F.when(value.isNull(), F.lit("missing"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object: only an object can be read as a struct, here one without fields."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def scalar_text(value: Column) -> Column:
     """A JSON scalar as text; null for missing, null, objects and arrays.
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import BODY, field, is_complete_document, kind_of_json_text, wrap_json_document
+from tidemark.functions.json import BODY, field, is_complete_document, is_object, kind_of_schema, wrap_json_document
 from tidemark.functions.text import strip_unicode_space
 from tidemark.functions.timestamps import parse_timestamp_field
 from tidemark.schemas import ENVELOPE_COLUMNS
@@ -52,20 +52,25 @@ def _is_invalid() -> Column:
     return F.col(ERROR).isNotNull() & (F.col(_DECODED_IN) >= 0)
 
 
-def integer_value(value: Column, kind: Column) -> Column:
-    """A variant of the given JSON kind as a whole number: a number or digits in a string, else null."""
+def integer_value(value: Column, kind: Column, text: Column | None = None) -> Column:
+    """A variant of the given JSON kind as a whole number: a number or digits in a string, else null.
+
+    ``text`` is the variant as a string when already computed.
+    """
     number = F.try_variant_get(value, "$", "decimal(38,10)")
-    text = F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string") if text is None else text
     return (
         F.when((kind == "number") & (number == F.floor(number)), number.try_cast("bigint"))
         .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     )
 
 
-#: Members whose JSON type is inspected directly; payloads are checked on their text.
+#: Members that should be scalars, whose JSON type is inspected.
 _SCALAR_MEMBERS = ("event_id", "event_timestamp", "ingested_at", "source_table",
                    "business_key", "operation", "schema_version")
 _MEMBERS = _SCALAR_MEMBERS + ("payload", "payload_before")
+#: Members whose text several rules look at.
+_TEXT_MEMBERS = ("event_timestamp", "ingested_at", "schema_version")
 
 
 def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -91,24 +96,26 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
                    *[field(doc, n, BODY).alias(f"_m_{n}") for n in _MEMBERS],
                    (F.col("_parsed") & F.col(_TEXT).rlike(r"^[ \t\n\r]*\{")).alias("_object"))
     m = {n: F.col(f"_m_{n}") for n in _MEMBERS}
-    s5 = s4.select("*", *[F.to_json(m[n]).alias(f"_s_{n}") for n in _SCALAR_MEMBERS],
+    s5 = s4.select("*", *[F.schema_of_variant(m[n]).alias(f"_s_{n}") for n in _SCALAR_MEMBERS],
+                   *[F.try_variant_get(m[n], "$", "string").alias(f"_t_{n}") for n in _TEXT_MEMBERS],
                    F.to_json(m["payload"]).alias("_payload_text"),
                    F.to_json(m["payload_before"]).alias("_before_text"))
-    s6 = s5.select("*", *[kind_of_json_text(m[n], F.col(f"_s_{n}")).alias(f"_k_{n}")
+    s6 = s5.select("*", *[kind_of_schema(m[n], F.col(f"_s_{n}")).alias(f"_k_{n}")
                           for n in _SCALAR_MEMBERS])
     k = {n: F.col(f"_k_{n}") for n in _SCALAR_MEMBERS}
+    t = {n: F.col(f"_t_{n}") for n in _TEXT_MEMBERS}
     s7 = s6.select(
         "*",
-        parse_timestamp_field(m["event_timestamp"], k["event_timestamp"]).alias("_event_ts"),
-        parse_timestamp_field(m["ingested_at"], k["ingested_at"]).alias("_ingested_ts"),
-        integer_value(m["schema_version"], k["schema_version"]).alias("_version"),
+        *[parse_timestamp_field(m[n], k[n], t[n]).alias(name)
+          for n, name in (("event_timestamp", "_event_ts"), ("ingested_at", "_ingested_ts"))],
+        integer_value(m["schema_version"], k["schema_version"], t["schema_version"]).alias("_version"),
         strip_unicode_space(F.try_variant_get(m["business_key"], "$", "string")).alias("_key"),
         F.try_variant_get(m["operation"], "$", "string").alias("_operation"),
     )
     payload_text, before_text = F.col("_payload_text"), F.col("_before_text")
     event_ts, ingested_ts = F.col("_event_ts"), F.col("_ingested_ts")
     version, key, operation = F.col("_version"), F.col("_key"), F.col("_operation")
-    utf8_ok, is_object = F.col("_utf8"), F.col("_object")
+    utf8_ok, object_body = F.col("_utf8"), F.col("_object")
 
     def string_rule(name: str) -> Column:
         return F.when(k[name] == "missing", F.lit(f"{name}: missing")) \
@@ -125,9 +132,9 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
                    F.when(key == "", F.lit("business_key: blank"))),
         F.coalesce(string_rule("operation"),
                    F.when(~operation.isin(*OPERATIONS), F.lit("operation: not insert, update or delete"))),
-        F.when(payload_text.isNotNull() & ~payload_text.startswith("{"),
-               F.lit("payload: not an object")),
-        F.when(before_text.isNotNull() & (before_text != "null") & ~before_text.startswith("{"),
+        # judged without their text, which whoever needs only ids need not spell out
+        F.when(m["payload"].isNotNull() & ~is_object(m["payload"]), F.lit("payload: not an object")),
+        F.when(m["payload_before"].isNotNull() & ~F.is_variant_null(m["payload_before"]) & ~is_object(m["payload_before"]),
                F.lit("payload_before: not an object")),
         F.when((k["schema_version"] != "missing") & version.isNull(),
                F.lit("schema_version: not an integer")),
@@ -136,10 +143,10 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     error = (
         F.when(~utf8_ok, F.lit("body: not valid UTF-8"))
         .when(~F.col("_parsed"), F.lit("body: not exactly one JSON value"))
-        .when(~is_object, F.lit("body: not a JSON object"))
+        .when(~object_body, F.lit("body: not a JSON object"))
         .when(problems != "", problems)
     )
-    bad_timestamp = is_object & (
+    bad_timestamp = object_body & (
         ((k["event_timestamp"] != "missing") & event_ts.isNull())
         | (ingested_given & ingested_ts.isNull())
     )
