@@ -13,9 +13,9 @@ from tidemark.plans.ingest import as_instant
 from tidemark.schemas import BRONZE_EVENT, ORDERS_DAILY, RAW_EVENT
 from tidemark.sinks.batches import publish_batch, read_batches
 from tidemark.sinks.compaction import compact_days, day_files
-from tidemark.sinks.events import write_clustered
+from tidemark.sinks.events import ROWS_PER_RANGE, write_clustered
 from tidemark.sinks.ledger import EventLedger
-from tidemark.streaming.gold import start_gold_load
+from tidemark.streaming.gold import STATE, changed_orders, start_gold_load
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -43,6 +43,21 @@ def test_an_id_under_two_days_is_stored_once(spark, tmp_path):
     assert text.count("Exchange") == 1, "only the new rows are shuffled, not the ledger"
 
 
+def test_what_is_stored_stays_off_the_driver(spark, tmp_path):
+    ledger = EventLedger(spark, f"{tmp_path}/ids", f"{tmp_path}/table", RAW_EVENT, buckets=4)
+    ledger.append(spark.createDataFrame([event("a", 0)], RAW_EVENT))
+    events = spark.createDataFrame([event("b", 1, schema=BRONZE_EVENT)], BRONZE_EVENT)
+    state = spark.createDataFrame([], STATE)
+    for rows in (ledger.unseen(events), changed_orders(state, events)):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_load_is_cut_into_few_ranges(spark, tmp_path):
+    rows = spark.range(0, 2 * ROWS_PER_RANGE, numPartitions=3).withColumn("day", F.lit("2026-03-02"))
+    write_clustered(rows, f"{tmp_path}/table", partition_col="day", cluster_cols=("id",), rows=2 * ROWS_PER_RANGE)
+    assert day_files(spark, f"{tmp_path}/table", "day").first()["files"] == 2
+
+
 def test_a_load_that_died_before_its_ids_were_entered_is_completed(spark, tmp_path):
     ledger = EventLedger(spark, f"{tmp_path}/ids", f"{tmp_path}/table", RAW_EVENT, buckets=4)
     ledger.append(spark.createDataFrame([event("a", 0)], RAW_EVENT))

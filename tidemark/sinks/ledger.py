@@ -43,8 +43,11 @@ class EventLedger:
         return self.spark.table(self.name)
 
     def unseen(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` whose id the table does not hold."""
-        return df.join(self.ids(), F.col(self.id_col) == F.col("id"), "left_anti")
+        """Rows of ``df`` whose id the table does not hold.
+
+        Compared bucket by bucket: the ids would else pass through the driver with every load while they are few.
+        """
+        return df.join(self.ids().hint("merge"), F.col(self.id_col) == F.col("id"), "left_anti")
 
     def append(self, df: DataFrame, cluster_cols=("source_table", "business_key")) -> int:
         """Append the rows of ``df``, one for each id that the table lacks; returns their number.
@@ -59,10 +62,11 @@ class EventLedger:
         if not days:
             return 0
         self._note(days)
-        write_clustered(new, self.table_path, partition_col=self.partition_col, cluster_cols=cluster_cols)
+        written = new.count()
+        write_clustered(new, self.table_path, partition_col=self.partition_col, cluster_cols=cluster_cols, rows=written)
         self._enter(new)
         self._note([])
-        return new.count()
+        return written
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.table_path)

@@ -26,11 +26,14 @@ STATE = "business_key string, event_id string, operation string, event_timestamp
 
 
 def changed_orders(state: DataFrame, events: DataFrame) -> DataFrame:
-    """The newest change of every key of ``events`` that is newer than the one in ``state``, and the ``old_day`` it leaves."""
+    """The newest change of every key of ``events`` that is newer than the one in ``state``, and the ``old_day`` it leaves.
+
+    Merged, not broadcast: the state would else pass through the driver with every batch.
+    """
     columns = [c for c in state.columns if c != "day"]
     newest = last_write_wins(events, ["business_key"]).select(*columns, utc_date(F.col("event_timestamp")).alias("day"))
     held = state.select("business_key", newest_first(ingested=None).alias("held"), F.col("day").alias("old_day"))
-    return newest.join(held, "business_key", "left").where(
+    return newest.join(held.hint("merge"), "business_key", "left").where(
         F.col("held").isNull() | (newest_first(ingested=None) > F.col("held"))).drop("held")
 
 
@@ -67,7 +70,8 @@ def start_gold_load(spark: SparkSession, bronze_path: str, gold_path: str, check
         days = sorted({d for row in changes.select("day", "old_day").distinct().collect() for d in row if d})
         if not days:
             return
-        stay = state().where(F.col("day").isin(days)).join(changes.select("business_key"), "business_key", "left_anti")
+        stay = state().where(F.col("day").isin(days)).join(
+            changes.select("business_key").hint("merge"), "business_key", "left_anti")
         _replace(spark, stay.unionByName(changes.drop("old_day", "batch")), *layouts[0], days)
         live = state().where(F.col("day").isin(days) & (F.col("operation") != "delete"))
         gold = daily_rollup(live, date_col="event_timestamp", loaded_at=as_instant(now) if now is not None else None)
