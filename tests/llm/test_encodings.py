@@ -29,6 +29,13 @@ def test_shortest_paths_are_the_models_own_encoding():
         assert ids == library.encode(text) and machine.decode(ids) == text.replace("▁", " ")
 
 
+def test_every_piece_at_a_place_is_an_arc():
+    machine = piece_transducer.PieceTransducer(os.path.join(folder(), "piece_bpe_32k.model"))
+    for text in filter(None, odd_strings(200)):
+        ends = [n for n in range(1, len(text) + 1) if n == 1 or text[:n] in machine.numbers]
+        assert machine._arcs(text, 0) == ends
+
+
 def test_pieces_of_odd_documents(odd_docs, no_docs):
     path = os.path.join(folder(), "piece_bpe_32k.model")
     got = piece_transducer.encode_texts(odd_docs, path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -29,8 +30,8 @@ SPACE = "▁"
 _PROBE = "ﬁ ½ é  x　 "
 #: Words, and stretches of words, that a Python worker remembers.
 MEMORY = 200_000
-#: What a spelling can be while a path is walked: a piece, the beginning of longer ones, or both.
-_PIECE, _BEGINNING = 1, 2
+#: In the tree of spellings, marks the end of a piece.
+_PIECE = ""
 
 
 class PieceTransducer:
@@ -44,18 +45,29 @@ class PieceTransducer:
         usual = [i for i, h in enumerate(hidden) if not h and not model.is_byte(i)]
         self.numbers = {self.spelling[i]: i for i in usual}
         self.order = {self.spelling[i]: -model.get_score(i) for i in usual}
-        self.walk = dict.fromkeys((p[:n] for p in self.numbers for n in range(1, len(p))), _BEGINNING)
-        self.walk.update((p, self.walk.get(p, 0) | _PIECE) for p in self.numbers)
+        self.tree, self.longest = self._tree(sorted(self.numbers)), max(map(len, self.numbers))
         self.written = [b"" if hidden[i] else bytes([i - self.bytes_from]) if model.is_byte(i)
                         else p.replace(SPACE, " ").encode() for i, p in enumerate(self.spelling)]
         normaliser = sentencepiece.SentencePieceNormalizer(model_file=model_file)
         self.normalise = (None if normaliser.normalize(_PROBE) == SPACE + _PROBE.replace(" ", SPACE)
                           else normaliser.normalize)
         self.pairs = {p[n:n + 2] for p in self.numbers for n in range(len(p) - 1)}
-        self.neighbours: dict[str, dict[str, bool]] = {}
+        self.neighbours: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.known: dict[str, bytes] = {}
         self.spelt: dict[str, bytes] = {}
 
+    @staticmethod
+    def _tree(spellings: list[str]) -> dict:
+        """Sorted spellings as nested dictionaries, one character a level; ends without longer pieces are one object."""
+        tree: dict = {}
+        last: dict = {_PIECE: True}
+        for spelling, following in zip(spellings, [*spellings[1:], ""]):
+            node = tree
+            for c in spelling[:-1]:
+                node = node.setdefault(c, {})
+            node[spelling[-1]] = {_PIECE: True} if following.startswith(spelling) else last
+        return tree
+
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short spelling."""
         order, parts = self.order, list(text)
@@ -72,34 +84,34 @@ class PieceTransducer:
 
     def _arcs(self, text: str, start: int) -> list[int]:
         """Ends of the pieces that ``text`` spells from ``start``, shortest first, and of its first character."""
-        ends, end, kind, spelling_of = [start + 1], start, _BEGINNING, self.walk.get
-        while kind & _BEGINNING:
-            end += 1
-            kind = spelling_of(text[start:end], 0)
-            if kind & _PIECE and end > start + 1:
-                ends.append(end)
-            if end == len(text):
-                break
+        end = start + 1
+        ends, node = [end], self.tree.get(text[start])
+        if node:
+            for c in text[end:end + self.longest]:
+                if (node := node.get(c)) is None:
+                    break
+                end += 1
+                if _PIECE in node:
+                    ends.append(end)
         return ends
 
     def shortest_path(self, text: str) -> list[str]:
         """Cheapest spelling of ``text`` by pieces; a character without a piece stands for itself.
 
         Such a character costs every path the same, so the first path to the end without an infinitely dear arc
-        is a cheapest one. Only one such path leads to any place, so no place is entered twice.
+        is a cheapest one. Only one such path leads to any place, so none that the search went back from is entered again.
         """
-        path, before, start, entered = [], "", 0, set()
+        path, before, start, left = [], "", 0, set()
         waiting = [self._arcs(text, 0)] if text else []
         while start < len(text):
-            fits = self.neighbours.setdefault(before, {})
+            fits = self.neighbours[before]
             arcs = waiting[-1]
             while arcs:
                 end = arcs.pop()
                 piece = text[start:end]
                 if (fit := fits.get(piece)) is None:
                     fit = fits[piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
-                if fit and end not in entered:
-                    entered.add(end)
+                if fit and end not in left:
                     path.append(piece)
                     before, start = piece, end
                     if end < len(text):
@@ -107,6 +119,7 @@ class PieceTransducer:
                     break
             else:
                 waiting.pop()
+                left.add(start)
                 start -= len(path.pop())
                 before = path[-1] if path else ""
         return path
@@ -124,10 +137,11 @@ class PieceTransducer:
                 self.spelt.clear()
                 if sum(map(len, self.neighbours.values())) >= 2 * MEMORY:
                     self.neighbours.clear()
-            ids: list[int] = []
-            for piece in self.shortest_path(text):
-                number = self.numbers.get(piece)
-                ids += [number] if number is not None else [self.bytes_from + b for b in piece.encode("utf-8", "replace")]
+            path = self.shortest_path(text)
+            ids = list(map(self.numbers.get, path))
+            if None in ids:
+                ids = [n for i, piece in zip(ids, path)
+                       for n in ([i] if i is not None else [self.bytes_from + b for b in piece.encode("utf-8", "replace")])]
             found = self.spelt[text] = array("i", ids).tobytes()
         return found
 
