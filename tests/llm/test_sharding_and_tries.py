@@ -3,10 +3,11 @@
 import os
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.alignment import TokenizerPair, group_numbers, link_statistics, spelled_groups, unpacked
+from tidemark.llm.alignment import TokenizerPair, group_numbers, link_statistics, spelled_groups, unpacked, whole_blocks
 from tidemark.llm.conversation_trie import prefix_trie
 from tidemark.llm.sharding import read_shards, rendezvous_shard, write_shards
 
@@ -77,6 +78,20 @@ def test_groups_begin_where_both_sides_end(spark):
         assert [g.tolist() for g in group_numbers(np.array(a), np.array(b))] == plain_groups(a, b)
 
 
+def test_a_block_that_runs_on_over_batches_stays_whole():
+    batches = [pd.DataFrame({"block": b, "row": r}) for b, r in (([1, 1, 2], [0, 1, 2]), ([2], [3]), ([2, 5], [4, 5]))]
+    assert [rows["row"].tolist() for rows in whole_blocks(iter(batches))] == [[0, 1], [2, 3, 4], [5]]
+    assert not list(whole_blocks(iter([])))
+
+
+def test_links_can_be_summed_up_where_they_are_made(spark, odd_docs):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = link_statistics(odd_docs, *files).select("doc_id", "n_links", F.length("a_starts").cast("bigint").alias("n_a")).collect()
+    short = link_statistics(odd_docs, *files, finish=(
+        lambda texts: texts[["doc_id", "n_links"]].assign(n_a=texts["a_starts"].str.len()), "doc_id bigint, n_links bigint, n_a bigint"))
+    assert sorted(short.collect()) == sorted(rows)
+
+
 def test_links_equal_a_count_of_all_pairs(spark, odd_docs, no_docs):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     pair = TokenizerPair(*files)

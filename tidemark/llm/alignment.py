@@ -11,7 +11,7 @@ holds the counts of all pairs, and a very common pair takes one row for each blo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import pieces
+from tidemark.llm.texts import pieces, release_memory, small_batches
 from tidemark.llm.token_files import WordEncoder
 from tidemark.session import run_dir
 
@@ -32,7 +32,7 @@ MEMORY = 200_000
 #: Characters that are aligned at once (or one longer text), and how many such pieces make a block.
 PIECE_CHARS, PIECES = 200_000, 5
 #: Entries of a product that are held at once before equal ones are summed.
-PRODUCT_ENTRIES = 1_000_000
+PRODUCT_ENTRIES = 200_000
 
 
 @dataclass
@@ -240,6 +240,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 yield out.assign(block=block + n // PIECES)
             block += n // PIECES + 1
         pair.forget()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text")) \
         .mapInPandas(run, f"{_ALIGNED}, block bigint")
@@ -257,26 +258,44 @@ def _pairs(texts: pd.DataFrame) -> pd.DataFrame:
     return shared_pairs(of_a, ids_a.astype(np.int64), group_a.astype(np.int64), ids_b.astype(np.int64), group_b.astype(np.int64))
 
 
-def link_statistics(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each ``block``, which lie together but may run on over several batches."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for block, rows in batch.groupby("block", sort=False):
+            if held and held[0]["block"].iloc[0] != block:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def link_statistics(docs: DataFrame, byte_file: str, piece_file: str,
+                    finish: tuple[Callable[[pd.DataFrame], pd.DataFrame], str] | None = None) -> DataFrame:
     """:func:`align_texts` with each text's links: pairs of an A and a B token that share a group.
 
     An id pair's count is the number of rows of the table that link it. Adds ``n_links``, ``n_best`` (links whose pair has
-    the highest count of all pairs with its A id) and ``count_sum`` (counts summed over the links).
+    the highest count of all pairs with its A id) and ``count_sum`` (counts summed over the links). ``finish``, a function and
+    the schema of what it returns, turns the rows of a block into others where they are made, so that ids need not leave the task.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "alignment")
-    align_texts(docs, byte_file, piece_file).write.options(**{"compression": "zstd", "parquet.block.size": 32 << 20}).parquet(f"{folder}/aligned")
+    with small_batches(spark):
+        align_texts(docs, byte_file, piece_file).write.options(
+            **{"compression": "zstd", "parquet.block.size": 32 << 20}).parquet(f"{folder}/aligned")
     aligned = spark.read.parquet(f"{folder}/aligned")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Texts of each id pair, summed within a block."""
-        for batch in batches:
-            for block, texts in batch.groupby("block"):
-                found = _pairs(texts)
-                pairs, n = np.unique(found["a"].to_numpy() << 32 | found["b"].to_numpy(), return_counts=True)
-                yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n, "block": block})
-
-    aligned.mapInPandas(count, "a int, b int, n bigint, block bigint").write.option("compression", "zstd") \
-        .parquet(f"{folder}/pairs")
+        for texts in whole_blocks(batches):
+            found = _pairs(texts)
+            pairs, n = np.unique(found["a"].to_numpy() << 32 | found["b"].to_numpy(), return_counts=True)
+            yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n, "block": texts["block"].iloc[0]})
+        release_memory()
+
+    with small_batches(spark):
+        aligned.mapInPandas(count, "a int, b int, n bigint, block bigint").write.option("compression", "zstd") \
+            .parquet(f"{folder}/pairs")
     by_block = spark.read.parquet(f"{folder}/pairs")
     counts = by_block.groupBy("a", "b").agg(F.sum("n").alias("count"))
     counts = counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("a")))
@@ -287,10 +306,11 @@ def link_statistics(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         links = pd.DataFrame({"text": links["text"], "n_links": links["n"], "n_best": links["n"] * links["best"],
                               "count_sum": links["n"] * links["count"]})
         sums = links.groupby("text").sum().reindex(range(len(texts)), fill_value=0)
-        return texts.drop(columns="block").reset_index(drop=True).join(sums)
+        found = texts.drop(columns="block").reset_index(drop=True).join(sums)
+        return finish[0](found) if finish else found
 
     return aligned.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
-        add_up, f"{_ALIGNED}, n_links bigint, n_best bigint, count_sum bigint")
+        add_up, finish[1] if finish else f"{_ALIGNED}, n_links bigint, n_best bigint, count_sum bigint")
 
 
 def spelled_groups(texts: pd.DataFrame) -> list[str]:

@@ -101,16 +101,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens, groups and links of every document under two tokenizers, and a digest of its groups."""
-    linked = alignment.link_statistics(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
-                                       tokenizer_path("piece_bpe_32k.model"))
-
-    def digest(batches):
-        for batch in batches:
-            groups = [sha256(g.encode()).hexdigest() if g else "" for g in alignment.spelled_groups(batch)]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_a": batch["a_starts"].str.len(), "n_b": batch["b_starts"].str.len(),
-                "n_groups": [starts.count(1) for starts in batch["a_starts"]], "n_links": batch["n_links"],
-                "n_best": batch["n_best"], "count_sum": batch["count_sum"], "groups_sha256": groups})
-
-    return linked.mapInPandas(digest, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-                                      "count_sum bigint, groups_sha256 string")
+    def digest(texts: pd.DataFrame) -> pd.DataFrame:
+        groups = [sha256(g.encode()).hexdigest() if g else "" for g in alignment.spelled_groups(texts)]
+        return pd.DataFrame({
+            "doc_id": texts["doc_id"].astype("Int64"), "n_a": texts["a_starts"].str.len(), "n_b": texts["b_starts"].str.len(),
+            "n_groups": [starts.count(1) for starts in texts["a_starts"]], "n_links": texts["n_links"],
+            "n_best": texts["n_best"], "count_sum": texts["count_sum"], "groups_sha256": groups})
+
+    return alignment.link_statistics(
+        table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"),
+        (digest, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+                 "count_sum bigint, groups_sha256 string"))

@@ -3,14 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters whose word lists a Python task holds at once.
 CHUNK_CHARS = 1_000_000
+#: Bytes of rows that go to a Python task at once under :func:`small_batches`, or one larger row.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run in this block send rows to Python tasks in batches of :data:`BATCH_BYTES`.
+
+    By default a batch holds up to 10,000 whole texts, several times over: in Spark, in Arrow and as strings.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def release_memory() -> None:
+    """Give memory that Arrow keeps for later batches back to the system, at the end of a Python task."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, step: Callable[[list, list[str]], pd.DataFrame], schema: str,
