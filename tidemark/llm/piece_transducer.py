@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import pieces
+from tidemark.llm.texts import pieces, release_memory
 
 SPACE = "▁"
 #: A text on which normalisers that change characters show themselves.
@@ -194,6 +194,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": ids[a:b], "piece_ids": found, "n_pieces": [len(x) for x in found],
                                     "restored": [machine.decode(x.tolist()) == t for x, t in zip(found, texts[a:b])]})
         machine.forget()
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.texts import WordTable, letter_words, pieces
+from tidemark.llm.texts import WordTable, letter_words, pieces, release_memory, small_batches
 from tidemark.session import run_dir
 
 #: Bytes of a word's beginnings that get rows of their own, besides the whole word.
@@ -208,6 +208,7 @@ def score(docs: DataFrame, model: ToxicityModel, carry: tuple[str, ...] = ()) ->
             texts = batch.pop("text").tolist()
             scores = [s for a, b in pieces(texts) for s in shared.value.score(texts[a:b], table)]
             yield batch.assign(toxicity=np.array(scores, float))
+        release_memory()
 
     kept = docs.select("doc_id", "lang", *carry)
     kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in kept.schema)
@@ -231,7 +232,8 @@ def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, carry: tuple
     spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'toxicity')}/scores"
     sample = training_sample(docs, labels, max_rows)
     model = train(sample["text"].tolist(), sample["toxic"].tolist())
-    score(docs, model, carry).write.parquet(path)
+    with small_batches(spark):
+        score(docs, model, carry).write.parquet(path)
     scored = spark.read.parquet(path)
     learned = spark.createDataFrame(sample[["doc_id"]], StructType([docs.schema["doc_id"]]))
     set_thresholds(model, scored, labels, learned)
