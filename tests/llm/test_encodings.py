@@ -29,6 +29,19 @@ def test_shortest_paths_are_the_models_own_encoding():
         assert ids == library.encode(text) and machine.decode(ids) == text.replace("▁", " ")
 
 
+def test_words_are_spelled_together(monkeypatch):
+    path = os.path.join(folder(), "piece_bpe_32k.model")
+    machine, library = piece_transducer.PieceTransducer(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    one_by_one, search = [], machine.shortest_path
+    monkeypatch.setattr(machine, "shortest_path", lambda text: one_by_one.append(text) or search(text))
+    rng = random.Random(5)
+    # made-up words, some with characters that no piece holds
+    words = ["".join(rng.choices("etaoinshrdlu.'\n\0é日😀", [9] * 12 + [2] * 4 + [1] * 3, k=rng.randrange(1, 25))) for _ in range(20_000)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+    assert [ids.tolist() for ids in machine.encode_all(texts)] == library.encode(texts)
+    assert len(one_by_one) < len(words) / 2
+
+
 def test_every_piece_at_a_place_is_an_arc():
     machine = piece_transducer.PieceTransducer(os.path.join(folder(), "piece_bpe_32k.model"))
     for text in filter(None, odd_strings(200)):
