@@ -63,6 +63,18 @@ def test_words_encoded_apart_equal_whole_texts():
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    path = os.path.join(folder(), "byte_bpe_50k.json")
+    encoder, sent = token_files.WordEncoder(path), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda *texts: sent.extend(texts) or whole(*texts))
+    # made-up words, more of them than half a million
+    texts = [" " + " ".join(f"{n:x}" for n in range(i, i + 60_000)) for i in range(0, 600_000, 60_000)]
+    first = [ids.tolist() for text in texts for ids in encoder.encode([text])]
+    sent.clear()
+    assert [ids.tolist() for text in texts for ids in encoder.encode([text])] == first and not any(sent)
+
+
 def test_token_files_hold_every_document_in_order(odd_docs, no_docs, tmp_path):
     path = os.path.join(folder(), "byte_bpe_50k.json")
     got = token_files.read_token_files(token_files.write_token_files(odd_docs, path, f"{tmp_path}/odd")).collect()

@@ -9,9 +9,11 @@ document in the whole corpus is its part's base plus its offset.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from urllib.parse import urlparse
 from zlib import crc32
 
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.texts import pieces
 
 #: Words whose ids a Python worker remembers.
-MEMORY = 500_000
+MEMORY = 1_000_000
 #: Marks that often close a word; an apostrophe may start a contraction and is none of them.
 _MARKS = ".,;:!?|*#%&$"
 
@@ -50,25 +52,29 @@ class WordEncoder:
 
     def _whole(self, *texts: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array([i for one in found for i in one.ids], self.type)
+        return np.fromiter(chain.from_iterable(one.ids for one in found), self.type)
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space; None for those whose ids depend on what comes next.
 
         A run of marks after letters is a token run of its own, so ``word.`` is learnt as ``word`` and ``.``.
         """
-        self.known.update((w, None) for w in words if not w or w[-1].isspace())
-        parts = {w: (base, w[len(base):]) if (base := w.rstrip(_MARKS)).isalpha() else (w, "")
-                 for w in words if w and not w[-1].isspace()}
-        plain = list({base for base, _ in parts.values()}.difference(self.known))
+        closed = [w for w in words if w and not w[-1].isspace()]
+        if len(closed) < len(words):
+            self.known.update(dict.fromkeys(words.difference(closed)))
+        bases = [w.rstrip(_MARKS) for w in closed]
+        marked = [(w, base) for w, base in zip(closed, bases) if len(base) < len(w) and base.isalpha()]
+        plain = words.intersection(closed).difference(w for w, _ in marked).union(base for _, base in marked)
+        plain = list(plain.difference(self.known))
         ids = self._whole(*(" " + " ".join(plain[i:i + 50]) for i in range(0, len(plain), 50)))
-        starts = np.flatnonzero(self.starts_word[ids]).tolist() + [len(ids)]
-        self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, starts[1:]))
-        for word, (base, marks) in parts.items():
-            if marks:
-                if marks not in self.marks:
-                    self.marks[marks] = self._whole(marks).tobytes()
-                self.known[word] = self.known[base] + self.marks[marks]
+        packed, size = ids.tobytes(), self.type.itemsize
+        cuts = (size * np.flatnonzero(self.starts_word[ids])).tolist() + [len(packed)]
+        self.known.update(zip(plain, [packed[a:b] for a, b in zip(cuts, cuts[1:])]))
+        for word, base in marked:
+            marks = word[len(base):]
+            if marks not in self.marks:
+                self.marks[marks] = self._whole(marks).tobytes()
+            self.known[word] = self.known[base] + self.marks[marks]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens around it."""
@@ -76,7 +82,8 @@ class WordEncoder:
             self.known.clear()
             self.marks.clear()
         split = [t.split(" ") for t in texts]
-        self._learn({w for words in split for w in words if w not in self.known})
+        if fresh := set().union(*split).difference(self.known):
+            self._learn(fresh)
         for text, (first, *rest) in zip(texts, split):
             try:
                 found = b"".join(map(self.known.__getitem__, rest))
@@ -93,7 +100,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of a tokenizer file, once for each Python worker."""
+    """The encoder of a tokenizer file, once for each Python worker.
+
+    It runs in one thread unless the environment says otherwise, since Spark keeps the other cores busy with tasks.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_file)
 
 
