@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, jobs, piece_transducer, quality, simhash, toxicity
+from tidemark.llm.texts import small_batches
 from tidemark.session import run_dir
 
 
@@ -35,7 +36,8 @@ def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     the documents if they are few, or else joins both sides by key.
     """
     path = f"{run_dir(rows.sparkSession, 'rejected')}/keys"
-    rejected.select("row_key").write.parquet(path)
+    with small_batches(rows.sparkSession):
+        rejected.select("row_key").write.parquet(path)
     return rows.join(rows.sparkSession.read.parquet(path), "row_key", "left_anti").drop("row_key")
 
 
@@ -69,7 +71,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of the documents left."""
-    return piece_transducer.encode_texts(docs, jobs.tokenizer_path("piece_bpe_32k.model"))
+    path = f"{run_dir(spark, 'encoded')}/rows"
+    with small_batches(spark):
+        piece_transducer.encode_texts(docs, jobs.tokenizer_path("piece_bpe_32k.model")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.llm import toxicity
+import corpus_pipeline
+from tidemark.llm import piece_transducer, toxicity
 from tidemark.llm.texts import BATCH_BYTES, small_batches
 
 
@@ -29,3 +30,14 @@ def test_batches_are_small_only_within_the_block(spark):
     with small_batches(spark):
         assert spark.conf.get(name) == str(BATCH_BYTES)
     assert spark.conf.get(name) == before
+
+
+def test_the_last_stage_encodes_long_texts_in_small_batches(spark, monkeypatch):
+    def encode(docs, model_file):
+        return docs.select("text").mapInPandas(lambda batches: (b[["text"]].sum().astype(str).str.len().to_frame("size") for b in batches), "size bigint")
+
+    monkeypatch.setattr(piece_transducer, "encode_texts", encode)
+    # made-up texts of 20,000 characters
+    docs = spark.range(1000).coalesce(1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+    sizes = [row["size"] for row in corpus_pipeline.encode(spark, docs, "").collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) <= 1.1 * BATCH_BYTES

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import pieces
+from tidemark.llm.texts import pieces, release_memory, small_batches
 from tidemark.session import run_dir
 
 #: Lower-cases A-Z; ASCII other than letters and digits ends a word.
@@ -84,6 +84,7 @@ def positional_index(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
                 yield pd.DataFrame({"doc_ids": [ids[a:b]], "starts": [np.array(starts, np.int32).tobytes()],
                                     "places": [places[np.argsort(kept, kind="stable")].tobytes()],
                                     "ends": [ends.astype(np.int32).tobytes()]})
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
@@ -140,6 +141,7 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
                 hit = np.append(0, (edges.cumsum() > 0).cumsum())
                 yield pd.DataFrame({"doc_id": list(doc_ids), "n_words": np.diff(starts) - 1,
                                     "n_hit": hit[starts[1:]] - hit[starts[:-1]], "items": [sorted(x) for x in items]})
+        release_memory()
 
     return index.mapInPandas(run, f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>")
 
@@ -154,7 +156,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     spark = docs.sparkSession
     wanted = phrases(benchmark, window)
     path = f"{run_dir(spark, 'positional-index')}/index"
-    positional_index(docs, wanted.numbers).write.parquet(path)
+    with small_batches(spark):
+        positional_index(docs, wanted.numbers).write.parquet(path)
     return search(spark.read.parquet(path), wanted, slop)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import component_labels
-from tidemark.llm.texts import map_texts
+from tidemark.llm.texts import map_texts, small_batches
 
 _LOWER_AZ = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
@@ -65,7 +65,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     of them is one node. Empty and null texts have fingerprint 0 and link to
     each other; other columns are ignored; an empty table gives no rows.
     """
-    marks = fingerprints(docs, shingle_words).checkpoint()
+    with small_batches(docs.sparkSession):
+        marks = fingerprints(docs, shingle_words).checkpoint()
     nodes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     labels = component_labels(close_pairs(nodes, max_bits))
     return (marks.join(nodes, "fingerprint").join(labels, "node", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -33,8 +34,13 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def release_memory() -> None:
-    """Give memory that Arrow keeps for later batches back to the system, at the end of a Python task."""
+    """Give memory that Arrow and the C library keep for later use back to the system, at the end of a Python task.
+
+    Spark keeps its Python workers, so what one step of a job leaves there would add to what the next one takes.
+    """
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def map_texts(docs: DataFrame, step: Callable[[list, list[str]], pd.DataFrame], schema: str,
@@ -50,6 +56,7 @@ def map_texts(docs: DataFrame, step: Callable[[list, list[str]], pd.DataFrame],
             ids, texts = batch["id"].tolist(), batch["text"].tolist()
             for start, end in pieces(texts):
                 yield step(ids[start:end], texts[start:end])
+        release_memory()
 
     rows = docs.select(F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))

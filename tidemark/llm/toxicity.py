@@ -208,6 +208,7 @@ def score(docs: DataFrame, model: ToxicityModel, carry: tuple[str, ...] = ()) ->
             texts = batch.pop("text").tolist()
             scores = [s for a, b in pieces(texts) for s in shared.value.score(texts[a:b], table)]
             yield batch.assign(toxicity=np.array(scores, float))
+        del table
         release_memory()
 
     kept = docs.select("doc_id", "lang", *carry)
